@@ -24,26 +24,29 @@ def pearson(y: Column | str, x: Column | str) -> tuple[Column, Column]:
 def correlation_matrix(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Pairwise-complete Pearson correlation of every ordered pair of columns, as (x, y, r, n) rows.
 
-    All pairs come from one aggregation pass; each unordered pair is computed once and mirrored.
-    r(x, x) is exactly 1 when defined.
+    Each row emits one (x, y, vx, vy) entry per unordered pair where both values are present; one
+    ``groupBy(by, x, y)`` with four moment aggregates follows, combined map-side, so the shuffle
+    carries a few rows per pair and partition whatever the input size. Pairs are mirrored at the
+    end, and r(x, x) is exactly 1 when defined.
     """
-    aggs = []
-    pairs = []
+    entries = []
     for i, cx in enumerate(cols):
         for cy in cols[i:]:
-            k = len(pairs)
-            r, n = pearson(cy, cx)
-            if cx == cy:
-                r = F.when((n >= 2) & (F.var_pop(F.when(F.col(cx).isNotNull(), F.col(cx))) > 0), F.lit(1.0))
-            aggs += [r.alias(f"r{k}"), n.alias(f"n{k}")]
-            pairs.append((cx, cy))
-    wide = df.groupBy(*by).agg(*aggs)
-    entries = []
-    for k, (cx, cy) in enumerate(pairs):
-        entries.append(F.struct(F.lit(cx).alias("x"), F.lit(cy).alias("y"), F.col(f"r{k}").alias("r"), F.col(f"n{k}").alias("n")))
-        if cx != cy:
-            entries.append(F.struct(F.lit(cy).alias("x"), F.lit(cx).alias("y"), F.col(f"r{k}").alias("r"), F.col(f"n{k}").alias("n")))
-    return wide.select(*by, F.inline(F.array(*entries))).withColumn("n", F.col("n").cast("bigint"))
+            entries.append(F.struct(F.lit(cx).alias("x"), F.lit(cy).alias("y"), F.col(cx).cast("double").alias("vx"), F.col(cy).cast("double").alias("vy")))
+    present = F.filter(F.array(*entries), lambda e: e["vx"].isNotNull() & e["vy"].isNotNull())
+    pairs = df.select(*by, F.inline(present))
+    r, n = pearson("vy", "vx")
+    diag = F.when((n >= 2) & (F.var_pop("vx") > 0), F.lit(1.0))
+    agg = pairs.groupBy(*by, "x", "y").agg(n.alias("n"), r.alias("_r"), diag.alias("_d"))
+    agg = agg.select(*by, "x", "y", F.when(F.col("x") == F.col("y"), F.col("_d")).otherwise(F.col("_r")).alias("r"), F.col("n").cast("bigint"))
+    mirrored = agg.filter(F.col("x") != F.col("y")).select(*by, F.col("y").alias("x"), F.col("x").alias("y"), "r", "n")
+    found = agg.unionByName(mirrored)
+    # Pairs with no complete row still get a row (n = 0, r NULL).
+    names = F.array(*[F.lit(c) for c in cols])
+    keys = df.select(*by).distinct() if by else df.sparkSession.range(1).select()
+    grid = keys.select(*by, F.explode(names).alias("x")).select(*by, "x", F.explode(names).alias("y"))
+    out = grid.join(found, [*by, "x", "y"], "left")
+    return out.select(*by, "x", "y", "r", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
 
 
 def describe(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:

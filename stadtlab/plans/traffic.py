@@ -49,10 +49,10 @@ JOIN (SELECT MSID, year, COUNT(*) AS distinct_rows FROM d GROUP BY 1, 2) d2 ON a
 
 def traffic_latest_readings(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """One reading per site and hour, the most recently delivered, upserted into a curated table
-    partitioned by day; returns the table's content after the upsert."""
-    latest = ops.latest_readings(parsed_traffic(spark, data_dir)).withColumn("day", F.to_date("hour"))
+    partitioned by month (coarse enough for few, large files); returns the table after the upsert."""
+    latest = ops.latest_readings(parsed_traffic(spark, data_dir)).withColumn("month", F.trunc(F.to_date("hour"), "month"))
     path = output_path(spark, table_path, "traffic_latest_readings")
-    upsert_latest(spark, latest, path, ["MSID", "hour"], ["LieferDat", "AnzFahrzeuge", "AnzFahrzeugeStatus", "versions"], "day")
+    upsert_latest(spark, latest, path, ["MSID", "hour"], ["LieferDat", "AnzFahrzeuge", "AnzFahrzeugeStatus", "versions"], "month")
     return spark.read.parquet(path).select("MSID", "hour", "ZSID", "feed", "LieferDat", "AnzFahrzeuge", "AnzFahrzeugeStatus", "versions")
 
 
