@@ -67,3 +67,22 @@ SELECT *, CAST(ts AS DATE) AS day FROM (
   FROM traffic_counts
 ) WHERE ts IS NOT NULL
 """
+
+
+def _num(c: str) -> str:
+    return decimal_sql(f"NULLIF({c}, '')")
+
+
+# Every typed column of the hourly air load, in the order of the typed table.
+AIR_HOURLY_LOAD_SQL = f"""
+SELECT CASE WHEN regexp_full_match(time, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}')
+            THEN TRY_CAST(time AS TIMESTAMP) END AS time,
+       {", ".join(_num(m.strip()) + " AS " + m.strip() for m in AIR_MEASURE_LIST.split(","))},
+       {_num("latitude")} AS latitude, {_num("longitude")} AS longitude, {_num("generationtime_ms")} AS generationtime_ms,
+       CASE WHEN {_num("utc_offset_seconds")} = floor({_num("utc_offset_seconds")}) THEN TRY_CAST({_num("utc_offset_seconds")} AS INTEGER) END AS utc_offset_seconds,
+       NULLIF(timezone, '') AS timezone, NULLIF(timezone_abbreviation, '') AS timezone_abbreviation,
+       {_num("elevation")} AS elevation, source_file,
+       CAST(year(CASE WHEN regexp_full_match(time, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}')
+            THEN TRY_CAST(time AS TIMESTAMP) END) AS INTEGER) AS year
+FROM aq_hourly_raw
+"""

@@ -28,15 +28,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], fmt: str = "parquet", max_records_per_file: int = 5_000_000) -> None:
     """Replace the partitions present in ``df``; others stay. Rows are clustered by partition first,
     so each task writes few files per partition."""
-    (
+    writer = (
         df.repartition(*partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(*partition_cols)
         .format(fmt)
-        .save(path)
     )
+    if fmt == "csv":
+        writer = writer.option("header", True).option("escape", '"')
+    writer.save(path)
 
 
 def best_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
