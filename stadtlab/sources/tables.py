@@ -35,6 +35,12 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files_p
     A landed table may be one file or a folder of files; both are matched by name below ``data_dir``.
     """
     schema = read_table(spark, data_dir, name).schema
+    path = table_path(data_dir, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    is_dir = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory()
+    if is_dir:
+        return read_landing_stream(spark, path, schema, max_files_per_trigger)
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
