@@ -61,13 +61,16 @@ def seasonal_decompose(df: DataFrame, by: Sequence[str], t: str, y: str, period:
     indexed = series_index(df, by, t)
     n = F.count(F.lit(1)).over(Window.partitionBy(*by)) if by else F.count(F.lit(1)).over(Window.partitionBy(F.lit(1)))
     indexed = indexed.withColumn("_n", n)
-    centred = w.rowsBetween(-h, h)
     inside = (F.col("i") >= h) & (F.col("i") + h <= F.col("_n") - 1) & (F.col("_n") >= 2 * period)
+    # Centred window sums from one running sum: sum(i-h..i+h) = S[i+h] - S[i-h-1]. A running sum
+    # is a single pass, where a moving frame of width ``period`` would re-add every frame.
+    indexed = indexed.withColumn("_cs", F.sum(y).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    window_sum = F.lead("_cs", h).over(w) - F.coalesce(F.lag("_cs", h + 1).over(w), F.lit(0.0))
     if period % 2:
-        trend = F.avg(y).over(centred)
+        trend = window_sum / period
     else:
-        trend = (F.sum(y).over(centred) - 0.5 * F.lag(y, h).over(w) - 0.5 * F.lead(y, h).over(w)) / period
-    with_trend = indexed.withColumn("trend", F.when(inside, trend)).withColumn("_phase", F.col("i") % period)
+        trend = (window_sum - 0.5 * F.lag(y, h).over(w) - 0.5 * F.lead(y, h).over(w)) / period
+    with_trend = indexed.withColumn("trend", F.when(inside, trend)).drop("_cs").withColumn("_phase", F.col("i") % period)
     detrended = with_trend.withColumn("_detr", F.col(y) - F.col("trend"))
     phase_means = detrended.groupBy(*by, "_phase").agg(F.avg("_detr").alias("_pm"))
     centre = phase_means.groupBy(*by).agg(F.avg("_pm").alias("_centre"))

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stadtlab.functions import parse_hour_stamp
-from stadtlab.sources.sinks import best_per_key
 
 
 def timestamp_check(raw: DataFrame) -> DataFrame:
@@ -27,24 +26,32 @@ def timestamp_check(raw: DataFrame) -> DataFrame:
 def site_completeness(parsed: DataFrame) -> DataFrame:
     """Per site and year: readings, distinct hours, status counts, missing values and exact repeats.
 
-    Rows are first collapsed to distinct rows with their multiplicity (NULL equals NULL in a
-    grouping), so the repeat count and all other figures come from one further aggregate.
+    Rows are shuffled once by site; the three aggregation levels (distinct rows with their
+    multiplicity, then site-hour, then site-year) all reuse that partitioning, so no further
+    exchange is planned. A site's rows are bounded by its hours, so the shuffle has no hot key.
+    NULL equals NULL in the grouping, as exact-repeat counting needs.
     """
     cols = [c for c in parsed.columns if c not in ("ts", "day")]
-    distinct = parsed.groupBy(*cols, "ts").agg(F.count(F.lit(1)).alias("_n"))
+    by_site = parsed.repartition("MSID")
+    distinct = by_site.groupBy("MSID", *[c for c in cols if c != "MSID"], "ts").agg(F.count(F.lit(1)).alias("_n"))
     status = F.col("AnzFahrzeugeStatus")
 
     def weighted(cond: Column) -> Column:
         return F.sum(F.when(cond, F.col("_n")).otherwise(F.lit(0)))
 
-    out = distinct.groupBy("MSID", F.year("ts").alias("year")).agg(
+    hourly = distinct.groupBy("MSID", F.year("ts").alias("year"), "ts").agg(
         F.sum("_n").alias("readings"),
-        F.count_distinct("ts").alias("hours"),
+        F.count(F.lit(1)).alias("distinct_rows"),
         weighted(status == "Gemessen").alias("measured"),
         weighted(status == "Imputiert").alias("imputed"),
         weighted(status == "Korrigiert").alias("corrected"),
         weighted(F.col("AnzFahrzeuge").isNull()).alias("missing"),
-        (F.sum("_n") - F.count(F.lit(1))).alias("duplicate_rows"),
+    )
+    out = hourly.groupBy("MSID", "year").agg(
+        F.sum("readings").alias("readings"),
+        F.count(F.lit(1)).alias("hours"),
+        *[F.sum(c).alias(c) for c in ("measured", "imputed", "corrected", "missing")],
+        (F.sum("readings") - F.sum("distinct_rows")).alias("duplicate_rows"),
     )
     return out.select(
         "MSID", "year", *[F.col(c).cast("bigint") for c in ("readings", "hours", "measured", "imputed", "corrected", "missing", "duplicate_rows")]
@@ -53,20 +60,18 @@ def site_completeness(parsed: DataFrame) -> DataFrame:
 
 def latest_readings(parsed: DataFrame) -> DataFrame:
     """One reading per site and hour: latest delivery date, then largest count (NULL lowest), then
-    greatest status text; ``versions`` counts all rows of the site and hour."""
-    rows = parsed.select(
-        "MSID",
-        F.col("ts").alias("hour"),
-        "ZSID",
-        "feed",
+    greatest status text; ``versions`` counts all rows of the site and hour. One aggregation,
+    combined map-side, yields both the kept row and the count."""
+    kept = F.struct(
         F.col("LieferDat").try_cast("date").alias("LieferDat"),
-        "AnzFahrzeuge",
-        "AnzFahrzeugeStatus",
+        F.col("AnzFahrzeuge"),
+        F.col("AnzFahrzeugeStatus"),
+        F.col("ZSID"),
+        F.col("feed"),
     )
-    best = best_per_key(rows, ["MSID", "hour"], ["LieferDat", "AnzFahrzeuge", "AnzFahrzeugeStatus"])
-    versions = rows.groupBy("MSID", "hour").agg(F.count(F.lit(1)).alias("versions"))
-    return best.join(versions, ["MSID", "hour"]).select(
-        "MSID", "hour", "ZSID", "feed", "LieferDat", "AnzFahrzeuge", "AnzFahrzeugeStatus", "versions"
+    best = parsed.groupBy("MSID", F.col("ts").alias("hour")).agg(F.max(kept).alias("_k"), F.count(F.lit(1)).alias("versions"))
+    return best.select(
+        "MSID", "hour", "_k.ZSID", "_k.feed", "_k.LieferDat", "_k.AnzFahrzeuge", "_k.AnzFahrzeugeStatus", "versions"
     )
 
 

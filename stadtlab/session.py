@@ -23,6 +23,8 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        # In local mode a listing job per partition folder costs more than listing them in place.
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "4096")
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
