@@ -65,7 +65,10 @@ def test_quadratic_models_match_polyfit(spark, data_root, scale):
             assert region not in curves and region not in forecasts
             continue
         c2, c1, c0 = np.polyfit(np.array(train, float), np.array([series[y] for y in train]), 2)
-        pred = lambda x: c0 + c1 * x + c2 * x * x
+
+        def pred(x, c0=c0, c1=c1, c2=c2):
+            return c0 + c1 * x + c2 * x * x
+
         scale_y = max(abs(v) for v in series.values()) or 1.0
         for x in (min(series), max(series), 2030):
             assert abs((got.c0 + got.c1 * x + got.c2 * x * x) - pred(x)) <= 1e-6 * scale_y
