@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -245,7 +247,7 @@ FROM ({DAILY_NO2_SQL}) n LEFT JOIN ({_DAILY_WEATHER_SQL}) w ON n.day = w.day
 
 def pollutant_correlation_matrix(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
     """Pairwise Pearson correlation of the 13 measures within one year, all locations pooled."""
-    air = typed_air(spark, data_dir).filter(F.col("year") == F.lit(year))
+    air = typed_air(spark, data_dir, dt.date(year, 1, 1), dt.date(year + 1, 1, 1)).filter(F.col("year") == F.lit(year))
     return stats.correlation_matrix(air, list(AIR_MEASURES))
 
 

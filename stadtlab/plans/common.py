@@ -41,8 +41,19 @@ def cleaned_weather(spark: SparkSession, data_dir: str, min_year: int = WEATHER_
     return clean_weather(read_table(spark, data_dir, "weather_readings"), min_year)
 
 
-def typed_air(spark: SparkSession, data_dir: str) -> DataFrame:
-    return type_air_rows(read_table(spark, data_dir, "aq_hourly_raw"))
+def typed_air(spark: SparkSession, data_dir: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Typed hourly air rows; with ``start``/``end`` only rows with ``start <= time < end``.
+
+    A parsable stamp is fixed-width ISO text, so the range is first applied to the raw text: an
+    exact pre-filter that Parquet can use to skip row groups, and that spares parsing the rows
+    outside the range.
+    """
+    raw = read_table(spark, data_dir, "aq_hourly_raw")
+    if start is not None:
+        raw = raw.filter(F.col("time") >= F.lit(start.isoformat()))
+    if end is not None:
+        raw = raw.filter(F.col("time") < F.lit(end.isoformat()))
+    return type_air_rows(raw)
 
 
 def parsed_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

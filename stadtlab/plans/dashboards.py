@@ -71,7 +71,7 @@ GROUP BY 1
 def pollutant_gauges(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Yesterday's mean ozone, NO2, PM2.5 and PM10 over all locations, as one row."""
     day = as_date(as_of) - dt.timedelta(days=1)
-    return ops.pollutant_gauges(typed_air(spark, data_dir), day)
+    return ops.pollutant_gauges(typed_air(spark, data_dir, day, day + dt.timedelta(days=1)), day)
 
 
 POLLUTANT_GAUGES_SQL = f"""
@@ -84,7 +84,8 @@ FROM a WHERE time >= TIMESTAMP '2024-12-30 00:00:00' AND time < TIMESTAMP '2024-
 def daily_pollutant_means(spark: SparkSession, data_dir: str, start=None, end=None, measures: Sequence[str] = POLLUTANT_CHART_MEASURES) -> DataFrame:
     """Daily mean of chosen measures per location over [start, end); by default the report month."""
     default_start, default_end = month_bounds(as_date(None))
-    return ops.daily_pollutants(typed_air(spark, data_dir), measures, as_date(start, default_start), as_date(end, default_end))
+    lo, hi = as_date(start, default_start), as_date(end, default_end)
+    return ops.daily_pollutants(typed_air(spark, data_dir, lo, hi), measures, lo, hi)
 
 
 DAILY_POLLUTANT_MEANS_SQL = f"""
