@@ -6,6 +6,8 @@ that fuses with whatever reads it; nothing here shuffles.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -54,6 +56,38 @@ WEATHER_FILE_YEAR_PATTERN = r"_([0-9]{4})\.csv$"
 WEATHER_MIN_YEAR = 2020
 
 
+# ----------------------------------------------------------------------------------- shaping
+def conform_columns(df: DataFrame, drop: Sequence[str] = (), rename: dict[str, str] | None = None, order: Sequence[str] | None = None) -> DataFrame:
+    """Strip double quotes from column names, drop columns if present, rename, then reorder."""
+    out = df.toDF(*[c.strip('"') for c in df.columns])
+    out = out.drop(*[c for c in drop if c in out.columns])
+    if rename:
+        out = out.withColumnsRenamed({k: v for k, v in rename.items() if k in out.columns})
+    return out.select(*order) if order else out
+
+
+def union_tagged(frames: dict, tag: str | None = None) -> DataFrame:
+    """Union by column name, absent columns as NULL; with ``tag`` each input's key is added as a
+    literal column (for example the year of a yearly table)."""
+    parts = [df.withColumn(tag, F.lit(key)) if tag else df for key, df in frames.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out
+
+
+def drop_incomplete(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows where every listed column is present."""
+    return df.dropna(subset=list(cols))
+
+
+def filter_members(df: DataFrame, criteria: dict[str, Sequence]) -> DataFrame:
+    """Rows whose columns take one of the listed values, all criteria combined with AND."""
+    for col, values in criteria.items():
+        df = df.filter(F.col(col).isin(*values))
+    return df
+
+
 # --------------------------------------------------------------------------------------- weather
 def weather_file_year(source_file: Column | str) -> Column:
     """Year of a weather file name ending in _YYYY.csv, else NULL."""
