@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stadtlab.operators import fleet as ops
 from stadtlab.operators.timeseries import forward_mean, rolling_mean_partial
 from stadtlab.operators.traffic import yoy_change
-from stadtlab.sources.sinks import output_path
+from stadtlab.sources.sinks import output_path, write_partitioned
 from stadtlab.sources.tables import read_table
 
 FORECAST_UNTIL = 2030
@@ -177,10 +177,12 @@ def fleet_total_forecast(spark: SparkSession, data_dir: str, until: int = FORECA
 
 
 def fleet_table_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build and write the yearly fleet table (shares, counts, total); returns the written table."""
+    """Build and write the yearly fleet table (shares, counts, total), partitioned by year so a
+    rebuild replaces the years it produces; returns the written table."""
     path = output_path(spark, output, "fleet_table")
-    ops.build_fleet_table(_indicators(spark, data_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    table = ops.build_fleet_table(_indicators(spark, data_dir))
+    write_partitioned(table.withColumn("_year", F.coalesce(F.col("INDIKATOR_JAHR"), F.lit(-1))), path, ["_year"])
+    return spark.read.parquet(path).drop("_year")
 
 
 def _pair_sql(fuel: str) -> str:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -56,16 +55,3 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path below the shared checkpoint folder (not created yet)."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/stadtlab/{name}-{uuid.uuid4().hex}"
-
-
-def delete_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created itself (never called on caller-supplied paths)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme, for code that hands a path to Python's own file functions."""
-    return path[5:] if path.startswith("file:") else os.fspath(path)
