@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stadtlab.session import scratch_path
+from stadtlab.session import ensure_checkpoint_dir, scratch_path
 
 
 def output_path(spark: SparkSession, path: str | None, name: str) -> str:
@@ -26,10 +26,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], fmt: str = "parquet", max_records_per_file: int = 5_000_000) -> None:
-    """Replace the partitions present in ``df``; others stay. Rows are clustered by partition first,
-    so each task writes few files per partition."""
+    """Replace the partitions present in ``df``; others stay.
+
+    Rows are clustered by the partition columns with a REBALANCE hint: adaptive execution splits
+    an oversized partition value (a busy month) over several tasks and merges small ones, so each
+    task writes few, reasonably sized files and no task receives a whole large partition.
+    """
     writer = (
-        df.repartition(*partition_cols)
+        df.hint("rebalance", *partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", max_records_per_file)
@@ -59,6 +63,7 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, path: str, keys: Sequ
     partitions are overwritten, so the write never reads the files it replaces. Reapplying the
     same updates leaves the table unchanged.
     """
+    ensure_checkpoint_dir(spark)
     if not path_exists(spark, path):
         write_partitioned(best_per_key(updates, keys, order), path, [partition_col])
         return

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stadtlab.session import ensure_checkpoint_dir
 from stadtlab.sources.sinks import path_exists
 
 
@@ -17,6 +18,7 @@ def run_until_caught_up(stream: DataFrame, handle_batch: Callable[[DataFrame, in
     resumes with the next unprocessed files, and a batch that was cut short is replayed, which the
     batch handlers tolerate because each of their writes replaces rather than appends.
     """
+    ensure_checkpoint_dir(stream.sparkSession)
     query = (
         stream.writeStream.queryName(name)
         .foreachBatch(handle_batch)
