@@ -16,10 +16,18 @@ from stadtlab.sources.tables import read_table
 POLLUTANT_CHART_MEASURES = ("ozone", "nitrogen_dioxide", "pm2_5", "pm10")
 
 
-def hourly_temperature_profile(spark: SparkSession, data_dir: str, as_of=None, stations: Sequence[str] = DASHBOARD_STATIONS) -> DataFrame:
+def _weather(spark: SparkSession, data_dir: str, weather: DataFrame | None) -> DataFrame:
+    """The cleaned weather rows: a curated table when given (as written by the weather load,
+    where time filters reach the Parquet scan), else cleaned from the landed rows."""
+    return weather if weather is not None else cleaned_weather(spark, data_dir)
+
+
+def hourly_temperature_profile(
+    spark: SparkSession, data_dir: str, as_of=None, stations: Sequence[str] = DASHBOARD_STATIONS, weather: DataFrame | None = None
+) -> DataFrame:
     """Yesterday's mean temperature per hour label for each dashboard station."""
     day = as_date(as_of) - dt.timedelta(days=1)
-    return ops.hourly_profile(cleaned_weather(spark, data_dir), stations, day)
+    return ops.hourly_profile(_weather(spark, data_dir, weather), stations, day)
 
 
 HOURLY_TEMPERATURE_PROFILE_SQL = f"""
@@ -31,10 +39,10 @@ GROUP BY 1, 2
 """
 
 
-def station_daily_extremes(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def station_daily_extremes(spark: SparkSession, data_dir: str, as_of=None, weather: DataFrame | None = None) -> DataFrame:
     """Yesterday's maximum temperature, humidity and wind speed per station, with its label."""
     day = as_date(as_of) - dt.timedelta(days=1)
-    return ops.station_extremes(cleaned_weather(spark, data_dir), read_table(spark, data_dir, "weather_stations"), day)
+    return ops.station_extremes(_weather(spark, data_dir, weather), read_table(spark, data_dir, "weather_stations"), day)
 
 
 STATION_DAILY_EXTREMES_SQL = f"""
@@ -50,10 +58,10 @@ FROM a LEFT JOIN weather_stations s ON a.Standort = s.Standort
 """
 
 
-def current_month_daily_weather(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def current_month_daily_weather(spark: SparkSession, data_dir: str, as_of=None, weather: DataFrame | None = None) -> DataFrame:
     """Per day of as_of's month: mean humidity, total rain minutes and mean wind speed."""
     start, end = month_bounds(as_date(as_of))
-    return ops.daily_weather(cleaned_weather(spark, data_dir), start, end)
+    return ops.daily_weather(_weather(spark, data_dir, weather), start, end)
 
 
 CURRENT_MONTH_DAILY_WEATHER_SQL = f"""

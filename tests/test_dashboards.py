@@ -25,3 +25,19 @@ def test_dashboard_matches_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_dashboard_on_odd_rows(spark, odd, job, sql):
     check(job(spark, odd), sql, odd)
+
+
+def test_curated_weather_input_gives_same_panels(spark, sf001, tmp_dir):
+    import os
+
+    from stadtlab.plans.weather import weather_ingest
+    from stadtlab.sources.sinks import local_warehouse_url
+
+    curated = weather_ingest(spark, sf001, output=os.path.join(tmp_dir, "w"), warehouse_url=local_warehouse_url(spark))
+    for job in (d.hourly_temperature_profile, d.station_daily_extremes, d.current_month_daily_weather):
+        a = sorted(map(str, job(spark, sf001).collect()))
+        b = sorted(map(str, job(spark, sf001, weather=curated).collect()))
+        assert a == b
+    plan = d.hourly_temperature_profile(spark, sf001, weather=curated)._jdf.queryExecution().executedPlan().toString()
+    pushed = plan[plan.find("PushedFilters") :]
+    assert "In(Standort" in pushed and "GreaterThanOrEqu" in pushed
