@@ -24,23 +24,34 @@ def pearson(y: Column | str, x: Column | str) -> tuple[Column, Column]:
 def correlation_matrix(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Pairwise-complete Pearson correlation of every ordered pair of columns, as (x, y, r, n) rows.
 
-    Each row emits one (x, y, vx, vy) entry per unordered pair where both values are present; one
-    ``groupBy(by, x, y)`` with four moment aggregates follows, combined map-side, so the shuffle
-    carries a few rows per pair and partition whatever the input size. Pairs are mirrored at the
-    end, and r(x, x) is exactly 1 when defined.
+    Each row emits one (pair id, vx, vy) entry per unordered pair; entries with a missing side are
+    dropped, and one ``groupBy(by, pair)`` with four moment aggregates follows, combined map-side,
+    so the shuffle carries a few rows per pair and partition whatever the input size. Integer
+    pair ids keep the grouping cheap. Each aggregated pair then yields both orientations in the
+    same pass, and r(x, x) is exactly 1 when defined.
     """
-    entries = []
-    for i, cx in enumerate(cols):
-        for cy in cols[i:]:
-            entries.append(F.struct(F.lit(cx).alias("x"), F.lit(cy).alias("y"), F.col(cx).cast("double").alias("vx"), F.col(cy).cast("double").alias("vy")))
-    present = F.filter(F.array(*entries), lambda e: e["vx"].isNotNull() & e["vy"].isNotNull())
-    pairs = df.select(*by, F.inline(present))
+    pairs = [(cx, cy) for i, cx in enumerate(cols) for cy in cols[i:]]
+    entries = [
+        F.struct(F.lit(k).alias("pair"), F.col(cx).cast("double").alias("vx"), F.col(cy).cast("double").alias("vy"))
+        for k, (cx, cy) in enumerate(pairs)
+    ]
+    long = df.select(*by, F.inline(F.array(*entries))).filter(F.col("vx").isNotNull() & F.col("vy").isNotNull())
     r, n = pearson("vy", "vx")
     diag = F.when((n >= 2) & (F.var_pop("vx") > 0), F.lit(1.0))
-    agg = pairs.groupBy(*by, "x", "y").agg(n.alias("n"), r.alias("_r"), diag.alias("_d"))
-    agg = agg.select(*by, "x", "y", F.when(F.col("x") == F.col("y"), F.col("_d")).otherwise(F.col("_r")).alias("r"), F.col("n").cast("bigint"))
-    mirrored = agg.filter(F.col("x") != F.col("y")).select(*by, F.col("y").alias("x"), F.col("x").alias("y"), "r", "n")
-    found = agg.unionByName(mirrored)
+    agg = long.groupBy(*by, "pair").agg(n.alias("n"), r.alias("_r"), diag.alias("_d"))
+    xs = F.array(*[F.lit(cx) for cx, _ in pairs])
+    ys = F.array(*[F.lit(cy) for _, cy in pairs])
+    named = agg.select(*by, xs[F.col("pair")].alias("x"), ys[F.col("pair")].alias("y"), "n", "_r", "_d")
+    r_final = F.when(F.col("x") == F.col("y"), F.col("_d")).otherwise(F.col("_r"))
+    both = F.when(
+        F.col("x") == F.col("y"), F.array(F.struct(F.col("x").alias("x"), F.col("y").alias("y"), r_final.alias("r"), F.col("n").alias("n")))
+    ).otherwise(
+        F.array(
+            F.struct(F.col("x").alias("x"), F.col("y").alias("y"), r_final.alias("r"), F.col("n").alias("n")),
+            F.struct(F.col("y").alias("x"), F.col("x").alias("y"), r_final.alias("r"), F.col("n").alias("n")),
+        )
+    )
+    found = named.select(*by, F.inline(both)).withColumn("n", F.col("n").cast("bigint"))
     # Pairs with no complete row still get a row (n = 0, r NULL).
     names = F.array(*[F.lit(c) for c in cols])
     keys = df.select(*by).distinct() if by else df.sparkSession.range(1).select()
