@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from stadtlab.operators.air_documents import HOURLY_COLUMNS, check_documents, flatten_documents, rejected_documents, snapshot_month
 from stadtlab.sources.sinks import best_per_key, output_path, path_exists, write_partitioned
 from stadtlab.sources.tables import read_landing_stream, read_table, read_table_stream
-from stadtlab.streaming.runner import run_until_caught_up, write_batch_side_output
+from stadtlab.streaming.runner import run_until_caught_up, start_continuous, write_batch_side_output
 
 # Default NO2 limit for the alert list: the WHO 2021 guideline level for a 24-hour mean, µg/m³.
 NO2_LIMIT = 25.0
@@ -100,3 +100,9 @@ def no2_stream_limit_hours(
     hourly = air_snapshot_stream(spark, data_dir, state_dir, checkpoint, landing_dir, max_files_per_trigger)
     over = hourly.filter(F.col("nitrogen_dioxide").isNotNull() & (F.col("nitrogen_dioxide") > F.lit(float(limit))))
     return over.select("location_id", "time", "nitrogen_dioxide", "fetched_at")
+
+
+def start_air_snapshot_refresh(spark: SparkSession, landing_dir: str, schema, state_dir: str, checkpoint: str, interval: str = "5 minutes"):
+    """Run the snapshot refresh continuously over ``landing_dir``; returns the running query."""
+    stream = read_landing_stream(spark, landing_dir, schema)
+    return start_continuous(stream, _handle(spark, state_dir), checkpoint, "air_snapshots", interval)

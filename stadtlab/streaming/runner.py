@@ -29,6 +29,19 @@ def run_until_caught_up(stream: DataFrame, handle_batch: Callable[[DataFrame, in
     query.awaitTermination()
 
 
+def start_continuous(stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], checkpoint: str, name: str, interval: str = "1 minute"):
+    """Start the same batch handler as a long-running query, one micro-batch per ``interval``;
+    returns the ``StreamingQuery`` (stop it with ``query.stop()``, resume with the same checkpoint)."""
+    ensure_checkpoint_dir(stream.sparkSession)
+    return (
+        stream.writeStream.queryName(name)
+        .foreachBatch(handle_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(processingTime=interval)
+        .start()
+    )
+
+
 def write_batch_side_output(df: DataFrame, path: str, batch_id: int) -> None:
     """Write a per-batch side output into its own ``batch_id=`` folder, replacing it on replay."""
     (

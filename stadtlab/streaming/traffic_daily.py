@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from stadtlab.functions import parse_hour_stamp
 from stadtlab.sources.sinks import best_per_key, output_path, path_exists, upsert_latest, write_partitioned
 from stadtlab.sources.tables import read_landing_stream, read_table, read_table_stream
-from stadtlab.streaming.runner import run_until_caught_up, write_batch_side_output
+from stadtlab.streaming.runner import run_until_caught_up, start_continuous, write_batch_side_output
 
 ORDER = ["LieferDat", "AnzFahrzeuge", "AnzFahrzeugeStatus"]
 
@@ -74,3 +74,9 @@ def traffic_stream_daily_totals(
 def unparsable_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     """The side output: rows with an unparsable stamp, per micro-batch."""
     return spark.read.parquet(f"{state_dir}/unparsable")
+
+
+def start_traffic_daily_totals(spark: SparkSession, landing_dir: str, schema, state_dir: str, checkpoint: str, interval: str = "5 minutes"):
+    """Run the daily-totals maintenance continuously over ``landing_dir``; returns the running query."""
+    stream = read_landing_stream(spark, landing_dir, schema)
+    return start_continuous(stream, _handle(spark, state_dir), checkpoint, "traffic_daily", interval)

@@ -87,3 +87,23 @@ def test_weather_stream_matches_batch(spark, data_root, scale, tmp_dir):
 def test_streams_over_table_defaults(spark, sf001):
     assert air_snapshot_stream(spark, sf001).count() > 0
     assert weather_stream_latest_values(spark, sf001).count() > 0
+
+
+def test_continuous_query_processes_new_files_and_stops(spark, sf001, tmp_dir):
+    import time
+
+    from stadtlab.streaming.traffic_daily import start_traffic_daily_totals
+
+    landing = os.path.join(tmp_dir, "landing")
+    raw = read_table(spark, sf001, "traffic_counts")
+    raw.limit(500).write.parquet(landing)
+    state = os.path.join(tmp_dir, "state")
+    query = start_traffic_daily_totals(spark, landing, raw.schema, state, os.path.join(tmp_dir, "ckpt"), interval="1 second")
+    try:
+        deadline = time.time() + 120
+        while time.time() < deadline and not os.path.exists(os.path.join(state, "daily")):
+            time.sleep(1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert spark.read.parquet(os.path.join(state, "daily")).count() > 0
