@@ -161,3 +161,33 @@ def approx_station_count_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 EXACT_ACTIVE_SITES_SQL = f"""
 SELECT day, COUNT(DISTINCT MSID) AS exact_sites FROM ({PARSED_TRAFFIC_SQL}) WHERE AnzFahrzeuge IS NOT NULL GROUP BY day
 """
+
+
+def traffic_delivery_latency(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Per feed and month of measurement: readings, mean and approximate median and 90th
+    percentile of the days between the measured hour and its delivery date, deliveries later
+    than 30 days, and corrections. Rows whose delivery date does not parse are left out."""
+    rows = parsed_traffic(spark, data_dir).withColumn("_delivered", F.col("LieferDat").try_cast("date"))
+    rows = rows.filter(F.col("_delivered").isNotNull()).withColumn("_delay", F.datediff("_delivered", "day"))
+    q = F.percentile_approx("_delay", [0.5, 0.9], accuracy)
+    out = rows.groupBy("feed", F.trunc("day", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.avg("_delay").alias("mean_delay_days"),
+        q.alias("_q"),
+        F.count_if(F.col("_delay") > 30).alias("late_deliveries"),
+        F.count_if(F.col("AnzFahrzeugeStatus") == "Korrigiert").alias("corrections"),
+    )
+    return out.select(
+        "feed", "month", "readings", "mean_delay_days", F.col("_q")[0].alias("median_delay_days"),
+        F.col("_q")[1].alias("p90_delay_days"), "late_deliveries", "corrections",
+    )
+
+
+# Exact figures of the delivery-latency job (its quantiles are checked by rank).
+TRAFFIC_DELIVERY_LATENCY_EXACT_SQL = f"""
+SELECT feed, CAST(date_trunc('month', day) AS DATE) AS month, COUNT(*) AS readings,
+       AVG(datediff('day', day, TRY_CAST(LieferDat AS DATE))) AS mean_delay_days,
+       COUNT(*) FILTER (WHERE datediff('day', day, TRY_CAST(LieferDat AS DATE)) > 30) AS late_deliveries,
+       COUNT(*) FILTER (WHERE AnzFahrzeugeStatus = 'Korrigiert') AS corrections
+FROM ({PARSED_TRAFFIC_SQL}) WHERE TRY_CAST(LieferDat AS DATE) IS NOT NULL GROUP BY 1, 2
+"""
