@@ -125,14 +125,16 @@ def clean_weather(df: DataFrame, min_year: int = WEATHER_MIN_YEAR) -> DataFrame:
 
 
 def weather_value_reason(wert: Column | str, lo: float = -1e6, hi: float = 1e6) -> Column:
-    """Why cleaning turns a value into NULL: 'empty', 'not_numeric' or 'out_of_range'; NULL when it survives."""
+    """Why cleaning turns a value into NULL: 'empty', 'not_numeric' or 'out_of_range'; NULL when it
+    survives, and for a cell that is NULL already (cleaning does not change it)."""
     col = F.col(wert) if isinstance(wert, str) else wert
     num = decimal_number(col)
-    return (
-        F.when(col.isNull() | (col == ""), F.lit("empty"))
+    reason = (
+        F.when(col == "", F.lit("empty"))
         .when(num.isNull() | F.isnan(num) | (F.abs(num) == F.lit(float("inf"))), F.lit("not_numeric"))
         .when(~num.between(F.lit(lo), F.lit(hi)), F.lit("out_of_range"))
     )
+    return F.when(col.isNotNull(), reason)
 
 
 # ----------------------------------------------------------------------------------- air quality

@@ -78,7 +78,7 @@ def weather_value_rejects(spark: SparkSession, data_dir: str, min_year: int = WE
 WEATHER_VALUE_REJECTS_SQL = r"""
 SELECT source_file, Standort, Parameter, reason, COUNT(*) AS rows FROM (
   SELECT trim(source_file, '"') AS source_file, trim(Standort, '"') AS Standort, trim(Parameter, '"') AS Parameter,
-         CASE WHEN w IS NULL OR w = '' THEN 'empty'
+         CASE WHEN w IS NULL THEN NULL WHEN w = '' THEN 'empty'
               WHEN NOT regexp_full_match(w, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') OR NOT isfinite(TRY_CAST(w AS DOUBLE)) THEN 'not_numeric'
               WHEN NOT (TRY_CAST(w AS DOUBLE) BETWEEN -1e6 AND 1e6) THEN 'out_of_range' END AS reason
   FROM (SELECT *, trim(Wert, '"') AS w FROM weather_readings)
