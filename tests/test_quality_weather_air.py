@@ -128,3 +128,23 @@ def test_month_delta_export_replaces_only_its_month(spark, sf001, tmp_dir):
     empty = os.path.join(tmp_dir, "empty")
     assert weather.weather_month_delta_export(spark, sf001, as_of="1990-01-01", output=empty).count() == 0
     assert not os.path.exists(empty)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_document_validation_matches_python_json(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    got = {}
+    for r in air.air_document_validation(spark, folder).collect():
+        got.setdefault((r.file_name, r.fetched_at), []).append(r)
+    for name, fetched, content in duck("SELECT file_name, fetched_at, content FROM aq_documents", folder):
+        try:
+            value = json.loads(content)
+            ok = True
+        except ValueError:
+            ok = False
+        for r in got[(name, fetched)]:
+            assert r.valid == ok
+            if ok:
+                assert json.loads(r.normalized) == value and r.error is None
+            else:
+                assert r.normalized is None and r.error
