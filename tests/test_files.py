@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from stadtlab.operators.air_documents import check_documents, flatten_documents
 from stadtlab.operators.cleaning import conform_columns, union_tagged
 from stadtlab.plans.common import cleaned_weather
-from stadtlab.plans.pipelines import air_files_pipeline, weather_files_pipeline
+from stadtlab.plans.landing import air_files_load, weather_files_load
 from stadtlab.sources.files import scan_csv, scan_json, tag_from_filename, write_csv
 from stadtlab.sources.tables import read_table
 from tests.compare import duck
@@ -17,25 +17,25 @@ def _rows(df, cols):
     return sorted(map(str, (tuple(r[c] for c in cols) for r in df.collect())))
 
 
-def test_weather_files_pipeline_matches_table_job(spark, sf001, tmp_dir):
+def test_weather_files_load_matches_table_job(spark, sf001, tmp_dir):
     landing = os.path.join(tmp_dir, "landing")
     os.makedirs(landing)
     raw = pd.read_parquet(os.path.join(sf001, "weather_readings.parquet"))
     for name, part in raw.groupby("source_file", observed=True):
         part.drop(columns=["source_file"]).to_csv(os.path.join(landing, name), index=False)
-    got = weather_files_pipeline(spark, landing, output=os.path.join(tmp_dir, "out"))
+    got = weather_files_load(spark, landing, output=os.path.join(tmp_dir, "out"))
     cols = ["source_file", "year", "Datum", "Standort", "Parameter", "Intervall", "Einheit", "Wert", "Status"]
     assert _rows(got, cols) == _rows(cleaned_weather(spark, sf001), cols)
 
 
-def test_air_files_pipeline_matches_table_job(spark, sf001, tmp_dir):
+def test_air_files_load_matches_table_job(spark, sf001, tmp_dir):
     landing = os.path.join(tmp_dir, "landing")
     docs = duck("SELECT DISTINCT file_name, content FROM aq_documents QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY fetched_at DESC) = 1", sf001)
     for name, content in docs:
         os.makedirs(os.path.dirname(os.path.join(landing, name)), exist_ok=True)
         with open(os.path.join(landing, name), "w", encoding="utf-8") as fh:
             fh.write(content)
-    got = air_files_pipeline(spark, landing, output=os.path.join(tmp_dir, "out"), quarantine=os.path.join(tmp_dir, "q"))
+    got = air_files_load(spark, landing, output=os.path.join(tmp_dir, "out"), quarantine=os.path.join(tmp_dir, "q"))
     table = read_table(spark, sf001, "aq_documents")
     latest = table.groupBy("file_name").agg(F.max("fetched_at").alias("fetched_at"))
     expected = flatten_documents(check_documents(table.join(latest, ["file_name", "fetched_at"]).dropDuplicates(["file_name"])))
