@@ -265,3 +265,48 @@ SELECT p.x, p.y,
 FROM p LEFT JOIN pp ON pp.x = p.x AND pp.y = p.y
 GROUP BY p.x, p.y
 """
+
+
+def no2_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean hourly NO2 per location by ISO weekday (1 = Monday) and hour of day, over all years:
+    the pollution counterpart of the traffic weekday profile."""
+    rows = typed_air(spark, data_dir).filter(F.col("time").isNotNull() & F.col("nitrogen_dioxide").isNotNull())
+    weekday = ((F.dayofweek("time") + 5) % 7 + 1).cast("int").alias("weekday")
+    return rows.groupBy("latitude", "longitude", weekday, F.hour("time").cast("int").alias("hour")).agg(
+        F.avg("nitrogen_dioxide").alias("mean_no2"), F.count(F.lit(1)).alias("readings")
+    )
+
+
+NO2_WEEKDAY_PROFILE_SQL = f"""
+SELECT latitude, longitude, CAST(isodow(time) AS INTEGER) AS weekday, CAST(hour(time) AS INTEGER) AS hour,
+       AVG(nitrogen_dioxide) AS mean_no2, COUNT(*) AS readings
+FROM ({TYPED_AIR_SQL}) WHERE time IS NOT NULL AND nitrogen_dioxide IS NOT NULL GROUP BY 1, 2, 3, 4
+"""
+
+
+def station_weather_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per counting station: Pearson correlation of its daily vehicles with the day's rain minutes
+    and with its mean temperature (pooled over weather stations), over the days both exist."""
+    traffic = parsed_traffic(spark, data_dir)
+    daily = traffic.groupBy("ZSID", "day").agg(F.sum(F.coalesce(F.col("AnzFahrzeuge"), F.lit(0.0))).alias("vehicles"))
+    weather = _daily_weather_measures(spark, data_dir)
+    joined = daily.join(weather, "day")
+    r_rain, n_rain = stats.pearson("vehicles", "rain_minutes")
+    r_temp, n_temp = stats.pearson("vehicles", "mean_temperature")
+    return joined.groupBy("ZSID").agg(
+        r_rain.alias("r_rain"), n_rain.cast("bigint").alias("n_rain"), r_temp.alias("r_temperature"), n_temp.cast("bigint").alias("n_temperature")
+    )
+
+
+STATION_WEATHER_SENSITIVITY_SQL = f"""
+WITH d AS (SELECT ZSID, day, SUM(COALESCE(AnzFahrzeuge, 0)) AS vehicles FROM ({PARSED_TRAFFIC_SQL}) GROUP BY 1, 2),
+j AS (SELECT d.ZSID, d.vehicles, w.rain_minutes, w.mean_temperature FROM d JOIN ({_DAILY_WEATHER_SQL}) w ON d.day = w.day)
+SELECT ZSID,
+       CASE WHEN regr_count(vehicles, rain_minutes) >= 2 AND var_pop(CASE WHEN rain_minutes IS NOT NULL THEN vehicles END) > 0
+                 AND var_pop(CASE WHEN vehicles IS NOT NULL THEN rain_minutes END) > 0 THEN corr(vehicles, rain_minutes) END AS r_rain,
+       regr_count(vehicles, rain_minutes) AS n_rain,
+       CASE WHEN regr_count(vehicles, mean_temperature) >= 2 AND var_pop(CASE WHEN mean_temperature IS NOT NULL THEN vehicles END) > 0
+                 AND var_pop(CASE WHEN vehicles IS NOT NULL THEN mean_temperature END) > 0 THEN corr(vehicles, mean_temperature) END AS r_temperature,
+       regr_count(vehicles, mean_temperature) AS n_temperature
+FROM j GROUP BY ZSID
+"""

@@ -36,3 +36,12 @@ def test_delivery_latency(spark, data_root, scale):
         n = len(vs)
         for q, v in ((0.5, r.median_delay_days), (0.9, r.p90_delay_days)):
             assert sum(x < v for x in vs) <= (q + 0.01) * n and sum(x <= v for x in vs) >= (q - 0.01) * n
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["no2_weekday_profile", "station_weather_sensitivity"])
+def test_more_added_jobs_match_sql(spark, data_root, scale, name):
+    from stadtlab.plans import analysis
+
+    folder = f"{data_root}/{scale}"
+    check(getattr(analysis, name)(spark, folder), getattr(analysis, name.upper() + "_SQL"), folder, rel=1e-7, abs_tol=1e-9)
