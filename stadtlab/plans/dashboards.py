@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from stadtlab.operators import dashboards as ops
-from stadtlab.operators.cleaning import AIR_MEASURES
+from stadtlab.operators.cleaning import AIR_MEASURES, clean_weather, weather_time_prefilter
 from stadtlab.plans.common import DASHBOARD_STATIONS, as_date, cleaned_weather, month_bounds, typed_air
 from stadtlab.plans.sqlparts import CLEAN_WEATHER_SQL, TYPED_AIR_SQL, rounded_mean_sql, rounded_sum_sql
 from stadtlab.sources.tables import read_table
@@ -16,10 +16,18 @@ from stadtlab.sources.tables import read_table
 POLLUTANT_CHART_MEASURES = ("ozone", "nitrogen_dioxide", "pm2_5", "pm10")
 
 
-def _weather(spark: SparkSession, data_dir: str, weather: DataFrame | None) -> DataFrame:
+def _weather(spark: SparkSession, data_dir: str, weather: DataFrame | None, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """The cleaned weather rows: a curated table when given (as written by the weather load,
-    where time filters reach the Parquet scan), else cleaned from the landed rows."""
-    return weather if weather is not None else cleaned_weather(spark, data_dir)
+    where time filters reach the Parquet scan), else cleaned from the landed rows, pre-filtered
+    on the raw time text to a superset of [start, end) so the scan can skip row groups."""
+    if weather is not None:
+        return weather
+    raw = read_table(spark, data_dir, "weather_readings")
+    if start is not None and end is not None:
+        keep = weather_time_prefilter(start, end)
+        if keep is not None:
+            raw = raw.filter(keep)
+    return clean_weather(raw)
 
 
 def hourly_temperature_profile(
@@ -27,7 +35,7 @@ def hourly_temperature_profile(
 ) -> DataFrame:
     """Yesterday's mean temperature per hour label for each dashboard station."""
     day = as_date(as_of) - dt.timedelta(days=1)
-    return ops.hourly_profile(_weather(spark, data_dir, weather), stations, day)
+    return ops.hourly_profile(_weather(spark, data_dir, weather, day, day + dt.timedelta(days=1)), stations, day)
 
 
 HOURLY_TEMPERATURE_PROFILE_SQL = f"""
@@ -42,7 +50,8 @@ GROUP BY 1, 2
 def station_daily_extremes(spark: SparkSession, data_dir: str, as_of=None, weather: DataFrame | None = None) -> DataFrame:
     """Yesterday's maximum temperature, humidity and wind speed per station, with its label."""
     day = as_date(as_of) - dt.timedelta(days=1)
-    return ops.station_extremes(_weather(spark, data_dir, weather), read_table(spark, data_dir, "weather_stations"), day)
+    stations = read_table(spark, data_dir, "weather_stations")
+    return ops.station_extremes(_weather(spark, data_dir, weather, day, day + dt.timedelta(days=1)), stations, day)
 
 
 STATION_DAILY_EXTREMES_SQL = f"""
@@ -61,7 +70,7 @@ FROM a LEFT JOIN weather_stations s ON a.Standort = s.Standort
 def current_month_daily_weather(spark: SparkSession, data_dir: str, as_of=None, weather: DataFrame | None = None) -> DataFrame:
     """Per day of as_of's month: mean humidity, total rain minutes and mean wind speed."""
     start, end = month_bounds(as_date(as_of))
-    return ops.daily_weather(_weather(spark, data_dir, weather), start, end)
+    return ops.daily_weather(_weather(spark, data_dir, weather, start, end), start, end)
 
 
 CURRENT_MONTH_DAILY_WEATHER_SQL = f"""

@@ -41,3 +41,26 @@ def test_curated_weather_input_gives_same_panels(spark, sf001, tmp_dir):
     plan = d.hourly_temperature_profile(spark, sf001, weather=curated)._jdf.queryExecution().executedPlan().toString()
     pushed = plan[plan.find("PushedFilters") :]
     assert "In(Standort" in pushed and "GreaterThanOrEqu" in pushed
+
+
+def test_weather_time_prefilter_keeps_every_parsable_variant(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from stadtlab.operators.cleaning import weather_time_prefilter
+    from stadtlab.functions import strip_quotes, wall_clock
+
+    # Made-up stamp variants of the kind a landed file may hold.
+    texts = [
+        "2024-03-05T10:00+0100", '"2024-03-05T10:00+0100"', " 2024-03-05T10:00+0100", "2024-3-5T10:00+0100",
+        "2024-03-5T10:00+0100", "2024-3-05 10:00", "+2024-03-05T10:00", "02024-03-05T10:00", "2024-03-05",
+        "2024-03-06T00:00+0100", "2024-03-04T23:00+0100", "2024-13-05T10:00", "n/a", "",
+    ]
+    df = spark.createDataFrame([(t,) for t in texts], "Datum string")
+    start, end = dt.date(2024, 3, 5), dt.date(2024, 3, 6)
+    parsed = df.withColumn("t", wall_clock(strip_quotes("Datum")))
+    in_range = parsed.filter((F.col("t") >= F.lit("2024-03-05 00:00:00").cast("timestamp_ntz")) & (F.col("t") < F.lit("2024-03-06 00:00:00").cast("timestamp_ntz")))
+    kept = parsed.filter(weather_time_prefilter(start, end))
+    missing = in_range.join(kept, "Datum", "left_anti").collect()
+    assert missing == [] and in_range.count() >= 5
