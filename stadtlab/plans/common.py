@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stadtlab.functions.timecols import ntz, season, within
-from stadtlab.operators.cleaning import WEATHER_MIN_YEAR, clean_weather, parse_traffic, type_air_rows
+from stadtlab.operators.cleaning import WEATHER_MIN_YEAR, clean_weather, parse_traffic, type_air_rows, weather_time_prefilter
 from stadtlab.sources.tables import read_table
 
 # Dashboards report "as of" a date. Unless told otherwise they report as of the last day of the
@@ -37,8 +37,18 @@ def month_bounds(day: dt.date) -> tuple[dt.date, dt.date]:
     return start, nxt
 
 
-def cleaned_weather(spark: SparkSession, data_dir: str, min_year: int = WEATHER_MIN_YEAR) -> DataFrame:
-    return clean_weather(read_table(spark, data_dir, "weather_readings"), min_year)
+def cleaned_weather(
+    spark: SparkSession, data_dir: str, min_year: int = WEATHER_MIN_YEAR, start: dt.date | None = None, end: dt.date | None = None
+) -> DataFrame:
+    """Cleaned weather rows. With ``start``/``end`` the raw rows are first narrowed to a superset of
+    that time range by a filter on the raw text that the Parquet scan can use (the caller still
+    applies the exact range to the cleaned time)."""
+    raw = read_table(spark, data_dir, "weather_readings")
+    if start is not None and end is not None:
+        keep = weather_time_prefilter(start, end)
+        if keep is not None:
+            raw = raw.filter(keep)
+    return clean_weather(raw, min_year)
 
 
 def typed_air(spark: SparkSession, data_dir: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:

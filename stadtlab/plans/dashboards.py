@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from stadtlab.operators import dashboards as ops
-from stadtlab.operators.cleaning import AIR_MEASURES, clean_weather, weather_time_prefilter
+from stadtlab.operators.cleaning import AIR_MEASURES
 from stadtlab.plans.common import DASHBOARD_STATIONS, as_date, cleaned_weather, month_bounds, typed_air
 from stadtlab.plans.sqlparts import CLEAN_WEATHER_SQL, TYPED_AIR_SQL, rounded_mean_sql, rounded_sum_sql
 from stadtlab.sources.tables import read_table
@@ -20,14 +20,7 @@ def _weather(spark: SparkSession, data_dir: str, weather: DataFrame | None, star
     """The cleaned weather rows: a curated table when given (as written by the weather load,
     where time filters reach the Parquet scan), else cleaned from the landed rows, pre-filtered
     on the raw time text to a superset of [start, end) so the scan can skip row groups."""
-    if weather is not None:
-        return weather
-    raw = read_table(spark, data_dir, "weather_readings")
-    if start is not None and end is not None:
-        keep = weather_time_prefilter(start, end)
-        if keep is not None:
-            raw = raw.filter(keep)
-    return clean_weather(raw)
+    return weather if weather is not None else cleaned_weather(spark, data_dir, start=start, end=end)
 
 
 def hourly_temperature_profile(

@@ -126,7 +126,7 @@ def weather_month_delta_export(spark: SparkSession, data_dir: str, as_of=None, o
     """The cleaned rows of as_of's month, exported as JSON into that month's folder (replacing an
     earlier export of the month, leaving other months); nothing is written for an empty month."""
     start, end = month_bounds(as_date(as_of))
-    rows = cleaned_weather(spark, data_dir).filter(within("Datum", start, end))
+    rows = cleaned_weather(spark, data_dir, start=start, end=end).filter(within("Datum", start, end))
     export_month_delta(spark, rows, start, output_path(spark, output, "weather_month_delta"))
     return rows
 
