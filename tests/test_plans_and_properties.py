@@ -70,3 +70,33 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert base == other
+
+
+@pytest.mark.parametrize(
+    "job,partial",
+    [
+        (traffic.station_daily_totals, "partial_sum"),
+        (traffic.traffic_weekday_hour_profile, "partial_avg"),
+        (traffic.approx_station_count_quantiles, "partial_percentile_approx"),
+        (traffic.top_stations_by_volume, "partial_sum"),
+    ],
+    ids=lambda x: getattr(x, "__name__", x),
+)
+def test_station_aggregates_combine_before_the_shuffle(spark, sf001, job, partial):
+    plan = _plan(job(spark, sf001))
+    assert partial in plan
+    assert plan.index(partial) > plan.index("Exchange")
+
+
+def test_hot_station_is_summed_exactly(spark):
+    import datetime as dt
+
+    from stadtlab.operators.traffic import station_daily_totals
+
+    # Made-up readings: one station holds most rows of the day.
+    rows = [("Z1", f"M{i % 7}", dt.datetime(2024, 1, 1, i % 24), 1.0) for i in range(3000)]
+    rows += [("Z2", "M9", dt.datetime(2024, 1, 1, 5), None), ("Z2", "M9", dt.datetime(2024, 1, 1, 6), 4.0)]
+    df = spark.createDataFrame(rows, "ZSID string, MSID string, ts timestamp_ntz, AnzFahrzeuge double").withColumn("day", F.to_date("ts"))
+    got = {r.ZSID: r for r in station_daily_totals(df.repartition(5)).collect()}
+    assert (got["Z1"].vehicles, got["Z1"].sites, got["Z1"].readings, got["Z1"].missing) == (3000.0, 7, 3000, 0)
+    assert (got["Z2"].vehicles, got["Z2"].sites, got["Z2"].readings, got["Z2"].missing) == (4.0, 1, 2, 1)
