@@ -310,3 +310,22 @@ SELECT ZSID,
        regr_count(vehicles, mean_temperature) AS n_temperature
 FROM j GROUP BY ZSID
 """
+
+
+def no2_traffic_hourly_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly NO2 per location beside the city's vehicles in the same wall-clock hour (NULL counts
+    as 0, every row counting), on the hours both exist: the hourly counterpart of the daily
+    alignment. Both sides are reduced to one row per hour (and location) before the join."""
+    air = typed_air(spark, data_dir).filter(F.col("time").isNotNull() & F.col("nitrogen_dioxide").isNotNull())
+    no2 = air.groupBy("latitude", "longitude", F.col("time").alias("hour")).agg(F.avg("nitrogen_dioxide").alias("no2"))
+    city = parsed_traffic(spark, data_dir).filter(F.col("feed") == "city")
+    vehicles = city.groupBy(F.col("ts").alias("hour")).agg(F.sum(F.coalesce(F.col("AnzFahrzeuge"), F.lit(0.0))).alias("vehicles"))
+    return no2.join(vehicles, "hour").select("latitude", "longitude", "hour", "no2", "vehicles")
+
+
+NO2_TRAFFIC_HOURLY_ALIGNMENT_SQL = f"""
+WITH n AS (SELECT latitude, longitude, time AS hour, AVG(nitrogen_dioxide) AS no2 FROM ({TYPED_AIR_SQL})
+           WHERE time IS NOT NULL AND nitrogen_dioxide IS NOT NULL GROUP BY 1, 2, 3),
+v AS (SELECT ts AS hour, SUM(COALESCE(AnzFahrzeuge, 0)) AS vehicles FROM ({PARSED_TRAFFIC_SQL}) WHERE feed = 'city' GROUP BY 1)
+SELECT latitude, longitude, n.hour, no2, vehicles FROM n JOIN v ON n.hour = v.hour
+"""

@@ -39,7 +39,7 @@ def test_delivery_latency(spark, data_root, scale):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["no2_weekday_profile", "station_weather_sensitivity"])
+@pytest.mark.parametrize("name", ["no2_weekday_profile", "station_weather_sensitivity", "no2_traffic_hourly_alignment"])
 def test_more_added_jobs_match_sql(spark, data_root, scale, name):
     from stadtlab.plans import analysis
 
