@@ -1,8 +1,8 @@
 """Toxic passages: maximum-scoring segments of token log-odds, calibrated with extreme-value statistics.
 
 1. Token counts in toxic and in clean labelled texts give each token a log-odds ratio with a
-   Dirichlet prior. Its standard error is taken off and the rest is cut at zero, so that rare
-   words do not count. Tokens are hashed into a table of fixed size, which is broadcast.
+   Dirichlet prior. Its standard error is taken off and the rest is cut at one, so that rare
+   and common words do not count. Tokens are hashed into a table of fixed size, which is broadcast.
 2. Every other token costs ``DRIFT``. One scan over the tokens finds all maximal segments with a
    positive sum. By chance, a text of n tokens has about n * exp(-rate * sum) such segments; those
    expected less than once are toxic passages.
@@ -31,6 +31,8 @@ DRIFT = 0.25
 PRIOR_SHARE = 0.1
 #: Standard errors taken off each log-odds ratio.
 DOUBT = 1.0
+#: Smallest log-odds ratio that counts; with less, a token says too little about a passage.
+LEAST_GAIN = 1.0
 #: Labelled texts that the model is fitted on at most, taken in hash order of their ids.
 MAX_LABELLED = 40_000
 NO_PASSAGE = -12.0
@@ -125,6 +127,7 @@ def token_scores(counts: np.ndarray) -> tuple[np.ndarray, float]:
     scores = np.zeros(counts.shape[1])
     odds = np.log(toxic[seen] / (toxic.sum() - toxic[seen] + 1)) - np.log(clean[seen] / (clean.sum() - clean[seen] + 1))
     scores[seen] = np.maximum(0, odds - DOUBT * np.sqrt(1 / toxic[seen] + 1 / clean[seen]))
+    scores[scores < LEAST_GAIN] = 0
     share, gain = clean / clean.sum(), scores - DRIFT
     low, high = 0.0, 1.0
     while share @ np.exp(high * gain) < 1 and high < 64:
