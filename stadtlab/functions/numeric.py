@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 # A plain decimal number as written in the landed CSV and JSON text: optional sign, digits with an
 # optional fraction, optional exponent. NaN, Infinity, dashes and text with spaces do not match.
-DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
-# Exact decimal type used where a mean is rounded: six decimals hold every landed value exactly.
-EXACT_TYPE = "decimal(24,6)"
+# Decimal type for exact sums. Values that it cannot hold exactly make their group use plain doubles.
+EXACT_TYPE = "decimal(28,14)"
 
 
 def _col(c: Column | str) -> Column:
@@ -33,9 +33,17 @@ def bounded(c: Column | str, lo: float = -1e6, hi: float = 1e6) -> Column:
     return F.when(col.between(F.lit(lo), F.lit(hi)), col)
 
 
+def fitting(c: Column) -> Column:
+    """The value as an exact decimal, or NULL if the decimal type would change it."""
+    value = c.try_cast(EXACT_TYPE)
+    return F.when(value.cast("double") == c.cast("double"), value)
+
+
 def exact_rounded_sum(c: Column | str, digits: int = 2) -> Column:
-    """Aggregate: exact decimal sum, rounded half away from zero."""
-    return round_half_away(F.sum(_col(c).try_cast(EXACT_TYPE)), digits)
+    """Aggregate: sum rounded half away from zero, exact where every value of the group fits ``EXACT_TYPE``."""
+    col = _col(c)
+    value = fitting(col)
+    return F.when(F.count(value) == F.count(col), round_half_away(F.sum(value), digits)).otherwise(F.round(F.sum(col.cast("double")), digits))
 
 
 def round_half_away(c: Column | str, digits: int = 2) -> Column:
@@ -51,8 +59,10 @@ def exact_rounded_mean(c: Column | str, digits: int = 2) -> Column:
     """Aggregate: mean rounded half away from zero from the exact mean.
 
     Doubles parsed from decimal text convert back to the same decimal (shortest representation),
-
-    then ``sum`` of decimals is exact and the division keeps 14 decimals, so ties are decided correctly.
+    then ``sum`` of decimals is exact and the division keeps 14 decimals, so ties are decided
+    correctly. A group with a value that does not fit uses the mean of doubles; no value is left out.
     """
-    col = _col(c).try_cast(EXACT_TYPE)
-    return round_half_away(F.sum(col) / F.count(col), digits)
+    col = _col(c)
+    value = fitting(col)
+    exact = round_half_away(F.sum(value) / F.count(value), digits)
+    return F.when(F.count(value) == F.count(col), exact).otherwise(F.round(F.avg(col.cast("double")), digits))

@@ -8,9 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Traffic hour stamps: exactly YYYY-MM-DDTHH:MM:SS.
-HOUR_STAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+HOUR_STAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # Air-quality stamps: exactly YYYY-MM-DDTHH:MM.
-MINUTE_STAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}$"
+MINUTE_STAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -35,8 +35,8 @@ def wall_clock(c: Column | str) -> Column:
 
 
 def hour_label(ts: Column | str) -> Column:
-    """'HH:00' label of a time."""
-    return F.date_format(_col(ts), "HH:00")
+    """'HH:00' label of a wall-clock time, whatever the session's time zone."""
+    return F.concat(F.lpad(F.hour(_col(ts)).cast("string"), 2, "0"), F.lit(":00"))
 
 
 def month_start(ts: Column | str) -> Column:

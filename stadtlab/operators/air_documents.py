@@ -36,18 +36,39 @@ HOURLY_COLUMNS = (
 )
 
 
+END_MARK = "end of document"
+
+
+def json_value(content: F.Column) -> F.Column:
+    """VARIANT [value, mark] if the text is exactly one JSON value, else NULL.
+
+    The parser stops after the first value, so the text is parsed as the first of two array
+    elements: anything that follows the value breaks the array or shifts the mark.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), content, F.lit(f',"{END_MARK}"]')))
+    second, third = (F.try_variant_get(pair, f"$[{i}]", "string") for i in (1, 2))
+    return F.when((second == END_MARK) & third.isNull(), pair)
+
+
+def parsed_once(docs: DataFrame, **parsed: F.Column) -> DataFrame:
+    """Add columns behind a generator, so that later filters use the parsed values instead of parsing again."""
+    # Repeated keys are valid JSON; the last one counts.
+    docs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return docs.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in parsed.items()]))))
+
+
 def validate_json(docs: DataFrame, col: str = "content") -> DataFrame:
     """Syntax check of every document: ``valid``, compact ``normalized`` JSON and an ``error`` text.
 
     ``try_parse_json`` parses into a VARIANT without failing; its ``to_json`` is compact JSON that
     parses to the same value.
     """
-    v = F.try_parse_json(F.col(col))
-    return docs.select(
+    v = F.col("_pair")
+    return parsed_once(docs, _pair=json_value(F.col(col))).select(
         "file_name",
         "fetched_at",
         v.isNotNull().alias("valid"),
-        F.when(v.isNotNull(), F.to_json(v)).alias("normalized"),
+        F.when(v.isNotNull(), F.to_json(F.variant_get(v, "$[0]", "variant"))).alias("normalized"),
         F.when(v.isNull(), F.when(F.col(col).isNull(), F.lit("missing document")).otherwise(F.lit("malformed JSON"))).alias("error"),
     )
 
@@ -58,7 +79,7 @@ def _check_reason(content: str = "content") -> F.Column:
     hourly_keys = F.json_object_keys(F.get_json_object(F.col(content), "$.hourly"))
     parsed = F.col("_doc")
     time_size = F.size(parsed["hourly"]["time"])
-    reason = F.when(top.isNull(), F.lit("malformed JSON or not an object"))
+    reason = F.when(~F.col("_one_value") | top.isNull(), F.lit("malformed JSON or not an object"))
     for name, _ in AIR_META:
         reason = reason.when(~F.array_contains(top, F.lit(name)), F.lit(f"missing key {name}"))
     reason = reason.when(hourly_keys.isNull(), F.lit("missing hourly object"))
@@ -73,8 +94,10 @@ def _check_reason(content: str = "content") -> F.Column:
 
 def check_documents(docs: DataFrame, content: str = "content") -> DataFrame:
     """Parse every document once and attach ``_doc`` (the parsed struct) and ``reject_reason``."""
-    parsed = docs.withColumn("_doc", F.from_json(F.col(content), DOCUMENT_SCHEMA))
-    return parsed.withColumn("reject_reason", _check_reason(content))
+    text = F.col(content)
+    parsed = parsed_once(docs, _doc=F.from_json(text, DOCUMENT_SCHEMA), _one_value=json_value(text).isNotNull())
+    checked = parsed.select("*", F.inline(F.array(F.struct(_check_reason(content).alias("reject_reason")))))
+    return checked.drop("_one_value")
 
 
 def flatten_documents(checked: DataFrame) -> DataFrame:

@@ -125,31 +125,17 @@ def clean_weather(df: DataFrame, min_year: int = WEATHER_MIN_YEAR) -> DataFrame:
     )
 
 
-def weather_time_prefilter(start: dt.date, end: dt.date, col: str = "Datum", max_days: int = 62) -> Column | None:
+def weather_time_prefilter(start: dt.date, end: dt.date, col: str = "Datum") -> Column:
     """A filter on the raw time text keeping every row whose cleaned time can fall in [start, end).
 
-    It is a superset, so the exact filter on the parsed time still follows, but it is made of
-    plain comparisons and prefixes that the Parquet scan can use to skip row groups. A text that
-    parses to a day in the range either starts with a character below '1' (quotes, spaces, a
-    sign, leading zeros), or lies in the canonical text range, or starts with a form of one of
-    its days with an unpadded month or day. Returns None for ranges longer than ``max_days``.
+    It is a superset, so the exact filter on the parsed time still follows, but it is made of plain
+    comparisons that the Parquet scan can use to skip row groups. A text that parses to a time
+    starts with the four digits of its year, or with a quote, space, sign or leading zero; so the
+    range covers whole years and all texts that do not start with a digit from 1 to 9.
     """
-    days = (end - start).days
-    if days <= 0 or days > max_days:
-        return None
     c = F.col(col)
-    cond = (c < F.lit("1")) | ((c >= F.lit(start.isoformat())) & (c < F.lit(end.isoformat())))
-    prefixes = set()
-    for i in range(days):
-        d = start + dt.timedelta(days=i)
-        for month in {f"{d.month:02d}", str(d.month)}:
-            for day in {f"{d.day:02d}", str(d.day)}:
-                text = f"{d.year:04d}-{month}-{day}"
-                if text != d.isoformat():
-                    prefixes.add(text)
-    for text in sorted(prefixes):
-        cond = cond | c.startswith(text)
-    return cond
+    last = end - dt.timedelta(days=1)
+    return (c < F.lit("1")) | (c >= F.lit(":")) | ((c >= F.lit(str(start.year))) & (c < F.lit(str(last.year + 1))))
 
 
 def weather_value_reason(wert: Column | str, lo: float = -1e6, hi: float = 1e6) -> Column:

@@ -45,9 +45,7 @@ def cleaned_weather(
     applies the exact range to the cleaned time)."""
     raw = read_table(spark, data_dir, "weather_readings")
     if start is not None and end is not None:
-        keep = weather_time_prefilter(start, end)
-        if keep is not None:
-            raw = raw.filter(keep)
+        raw = raw.filter(weather_time_prefilter(start, end))
     return clean_weather(raw, min_year)
 
 

@@ -74,10 +74,9 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, path: str, keys: Sequ
     write_partitioned(merged.checkpoint(eager=True), path, [partition_col])
 
 
-def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None, batch_size: int = 10_000, partitions: int | None = None) -> None:
-    """Append rows to a warehouse table over JDBC; each partition writes in batches on its executor."""
-    out = df.repartition(partitions) if partitions else df
-    writer = out.write.format("jdbc").option("url", url).option("dbtable", table).option("batchsize", batch_size).mode("append")
+def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None, batch_size: int = 10_000, partitions: int = 32) -> None:
+    """Append rows to a warehouse table over JDBC in batches, over at most ``partitions`` connections."""
+    writer = df.write.format("jdbc").option("numPartitions", partitions).option("url", url).option("dbtable", table).option("batchsize", batch_size).mode("append")
     for k, v in (properties or {}).items():
         writer = writer.option(k, v)
     writer.save()
@@ -86,6 +85,8 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = N
 def local_warehouse_url(spark: SparkSession) -> str:
     """An embedded Derby database in a new folder below the checkpoint folder, visible only to
     this process; for local runs where no warehouse URL is given."""
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("a warehouse URL is needed on a cluster, where each executor would open its own local database")
     path = scratch_path(spark, "warehouse")
     if path.startswith("file:"):
         path = path[5:]

@@ -1,14 +1,9 @@
 """Streaming refresh of the hourly air table from landed monthly documents.
 
-State is two tables below ``state_dir``:
-
-* ``snapshots`` - the current winner per (location, month named in the file): greatest
-  ``fetched_at``, then greatest content text. Only touched months are rewritten.
-* ``hourly`` - the hourly rows of every winner, partitioned by location and snapshot month, so
-  replacing a winner rewrites exactly one folder.
-
-Each micro-batch first writes the hourly rows of new winners, then records them as winners; a
-replayed batch finds the same winners and rewrites the same folders, so the result does not
+State is one table below ``state_dir``: ``snapshots``, the winning document per location and month
+named in the file: greatest ``fetched_at``, then greatest content text. The hourly rows are
+flattened from it on reading, so winners and rows always agree. A batch rewrites the months that it
+touches, with all their locations; a replayed batch finds the same winners, so the result does not
 depend on batch boundaries, arrival order or restarts.
 """
 
@@ -17,6 +12,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stadtlab.operators.air_documents import HOURLY_COLUMNS, check_documents, flatten_documents, rejected_documents, snapshot_month
 from stadtlab.sources.sinks import best_per_key, output_path, path_exists, write_partitioned
@@ -30,7 +26,6 @@ SNAPSHOT_KEYS = ["location_id", "snap_month"]
 
 def _handle(spark: SparkSession, state_dir: str):
     snapshots_path = f"{state_dir}/snapshots"
-    hourly_path = f"{state_dir}/hourly"
     rejects_path = f"{state_dir}/rejects"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -38,20 +33,12 @@ def _handle(spark: SparkSession, state_dir: str):
         try:
             write_batch_side_output(rejected_documents(checked), rejects_path, batch_id)
             good = checked.filter(F.col("reject_reason").isNull()).withColumn("snap_month", snapshot_month())
-            cands = best_per_key(good.select(*SNAPSHOT_KEYS, "fetched_at", "content", "file_name"), SNAPSHOT_KEYS, ["fetched_at", "content"])
+            winners = best_per_key(good.select(*SNAPSHOT_KEYS, "fetched_at", "content", "file_name"), SNAPSHOT_KEYS, ["fetched_at", "content"])
             if path_exists(spark, snapshots_path):
-                known = spark.read.parquet(snapshots_path).join(cands.select(*SNAPSHOT_KEYS), SNAPSHOT_KEYS, "left_semi")
-                merged = best_per_key(known.unionByName(cands.select(*known.columns)), SNAPSHOT_KEYS, ["fetched_at", "content"])
-                new_winners = merged.join(known, [*SNAPSHOT_KEYS, "fetched_at", "content"], "left_anti")
-            else:
-                merged = cands
-                new_winners = cands
-            new_winners = new_winners.checkpoint(eager=True)
-            if new_winners.isEmpty():
-                return
-            rows = flatten_documents(check_documents(new_winners)).withColumn("snap_month", snapshot_month())
-            write_partitioned(rows, hourly_path, ["location_id", "snap_month"])
-            write_partitioned(merged.checkpoint(eager=True), snapshots_path, ["snap_month"])
+                known = spark.read.schema(winners.schema).parquet(snapshots_path)
+                touched = known.join(good.select("snap_month").distinct(), "snap_month", "left_semi")
+                winners = best_per_key(touched.select(*winners.columns).union(winners), SNAPSHOT_KEYS, ["fetched_at", "content"])
+            write_partitioned(winners.checkpoint(eager=True), snapshots_path, ["snap_month"])
         finally:
             checked.unpersist()
 
@@ -61,11 +48,11 @@ def _handle(spark: SparkSession, state_dir: str):
 def refresh_from_stream(spark: SparkSession, stream: DataFrame, state_dir: str, checkpoint: str) -> DataFrame:
     """Consume every landed document of ``stream`` and return the hourly table of winners."""
     run_until_caught_up(stream, _handle(spark, state_dir), checkpoint, "air_snapshots")
-    hourly = f"{state_dir}/hourly"
-    if not path_exists(spark, hourly):
-        empty = spark.createDataFrame([], stream.schema)
-        return spark.createDataFrame([], flatten_documents(check_documents(empty)).schema)
-    return spark.read.parquet(hourly).select(*HOURLY_COLUMNS)
+    snapshots = f"{state_dir}/snapshots"
+    fields = ["location_id", "fetched_at", "content", "file_name"]
+    kinds = StructType([stream.schema[x] for x in fields])
+    winners = spark.read.schema(kinds).parquet(snapshots) if path_exists(spark, snapshots) else spark.createDataFrame([], kinds)
+    return flatten_documents(check_documents(winners)).select(*HOURLY_COLUMNS)
 
 
 def air_snapshot_stream(

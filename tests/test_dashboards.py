@@ -55,7 +55,7 @@ def test_weather_time_prefilter_keeps_every_parsable_variant(spark):
     texts = [
         "2024-03-05T10:00+0100", '"2024-03-05T10:00+0100"', " 2024-03-05T10:00+0100", "2024-3-5T10:00+0100",
         "2024-03-5T10:00+0100", "2024-3-05 10:00", "+2024-03-05T10:00", "02024-03-05T10:00", "2024-03-05",
-        "2024-03-06T00:00+0100", "2024-03-04T23:00+0100", "2024-13-05T10:00", "n/a", "",
+        "2024-3", "2024-03", "2024", "2024-03-06T00:00+0100", "2024-03-04T23:00+0100", "2024-13-05T10:00", "n/a", "",
     ]
     df = spark.createDataFrame([(t,) for t in texts], "Datum string")
     start, end = dt.date(2024, 3, 5), dt.date(2024, 3, 6)
