@@ -36,8 +36,9 @@ def source_targets(sources: DataFrame, most: float = MAX_COPIES) -> DataFrame:
     """Share the words of all ``sources`` (source, source_size, weight) out by weight, as ``target``.
 
     No source gets more than ``most`` times its size. The excess goes to the others by weight until
-    none is above. That equals filling all at one level of words per weight: sorted by the level at
-    which each is full, the sources before the first that stays below its limit are full.
+    none is above. That equals filling all at one level of words per weight. For each source, in the
+    order in which they are full, ``level`` is what remains if those before it are full; the highest
+    one that its source can hold is the answer.
     One row per source is sorted in one task.
     """
     known = sources.withColumns({"limit": F.col("source_size") * F.lit(float(most)), "full_at": F.col("source_size") * F.lit(float(most)) / F.col("weight")})
@@ -47,7 +48,7 @@ def source_targets(sources: DataFrame, most: float = MAX_COPIES) -> DataFrame:
     everything = Window.partitionBy()
     left = F.sum("source_size").over(everything) - F.coalesce(F.sum("limit").over(before), F.lit(0.0))
     levels = known.withColumn("level", left / F.sum("weight").over(after))
-    level = F.min(F.when(F.col("level") <= F.col("full_at"), F.struct("full_at", "level"))).over(everything)["level"]
+    level = F.max(F.when(F.col("level") <= F.col("full_at"), F.col("level"))).over(everything)
     return levels.withColumn("target", F.least("limit", F.coalesce(level * F.col("weight"), F.col("limit")))).select("source", "source_size", "target")
 
 
