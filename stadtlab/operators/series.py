@@ -48,7 +48,7 @@ def standardize(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), pref
     moments = df.groupBy(*by).agg(
         *[F.avg(c).alias(f"_m_{c}") for c in cols], *[F.stddev_pop(c).alias(f"_s_{c}") for c in cols]
     )
-    joined = df.join(F.broadcast(moments), list(by), "inner") if by else df.crossJoin(F.broadcast(moments))
+    joined = df.join(moments, list(by), "inner") if by else df.crossJoin(F.broadcast(moments))
     for c in cols:
         sd = F.col(f"_s_{c}")
         joined = joined.withColumn(f"{prefix}{c}", F.when(sd == 0, F.lit(0.0)).otherwise((F.col(c) - F.col(f"_m_{c}")) / sd))
