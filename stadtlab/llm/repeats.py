@@ -32,7 +32,7 @@ LENGTH = 50
 TRIGGER = 20
 LAST = (1 << 63) - 1
 #: Phrases that a task gathers before it sends them on.
-PACK = 2_000_000
+PACK = 400_000
 LISTS = ("cut_from", "cut_to", "ask_from", "ask_to", "ask_key")
 MARKS = "place long, version long, " + ", ".join(f"{x} array<long>" for x in LISTS)
 
@@ -99,9 +99,10 @@ def pack(parts: int):
         found, held = [], 0
         for batch in batches:
             place = np.asarray(batch["place"])
-            for text in texts(batch["text"]):
+            for text in texts(batch["text"], 1 << 18):
                 doc, first, last, trigger, content, version = phrases(text)
-                found.append((place[text.first + doc], version[doc], first, last - first, trigger, content))
+                narrow = (x.astype(kind) for x, kind in ((version[doc], np.uint32), (first, np.uint32), (last - first, np.uint8)))
+                found.append((place[text.first + doc], *narrow, trigger, content.astype(np.uint32)))
                 held += len(doc)
                 if held >= PACK:
                     yield from blocks(found)
