@@ -17,6 +17,8 @@ from stadtlab.streaming.runner import run_until_caught_up
 
 KEYS = ["Standort", "Parameter"]
 ORDER = ["Datum", "Wert", "Einheit"]
+#: Folders of the state table. They are named by a hash, as a text key may be empty or null.
+BUCKETS = 16
 
 
 def weather_stream_latest_values(
@@ -39,7 +41,11 @@ def weather_stream_latest_values(
     def handle(batch: DataFrame, batch_id: int) -> None:
         clean = clean_weather(batch, min_year).filter(F.col("Datum").isNotNull() & F.col("Wert").isNotNull())
         best = best_per_key(clean.select(*KEYS, *ORDER), KEYS, ORDER)
-        upsert_latest(spark, best, table, KEYS, ORDER, "Parameter")
+        best = best.withColumn("bucket", F.pmod(F.xxhash64(*KEYS), F.lit(BUCKETS)).cast("int")).persist()
+        try:
+            upsert_latest(spark, best, table, KEYS, ORDER, "bucket")
+        finally:
+            best.unpersist()
 
     run_until_caught_up(stream, handle, checkpoint or f"{state}/_checkpoint", "weather_latest")
     if not path_exists(spark, table):

@@ -7,6 +7,7 @@ CASES = [
     (quality.fleet_share_sum_check, quality.FLEET_SHARE_SUM_CHECK_SQL),
     (quality.weather_station_coverage, quality.WEATHER_STATION_COVERAGE_SQL),
     (air.air_snapshot_history, air.AIR_SNAPSHOT_HISTORY_SQL),
+    (air.pollutant_episode_runs, air.POLLUTANT_EPISODE_RUNS_SQL),
 ]
 
 

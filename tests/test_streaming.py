@@ -84,6 +84,17 @@ def test_weather_stream_matches_batch(spark, data_root, scale, tmp_dir):
     assert _rows(got) == expected
 
 
+def test_latest_weather_keeps_stations_with_an_empty_parameter(spark, sf001, tmp_dir):
+    # Made-up readings, delivered one by one.
+    schema = read_table(spark, sf001, "weather_readings").schema
+    landing = os.path.join(tmp_dir, "landing")
+    for station in ("A", "B"):
+        row = {"source_file": "wx_stadt_h1_2024.csv", "Datum": "2024-05-01T10:00+0200", "Standort": station, "Parameter": "", "Intervall": "h1", "Einheit": "m", "Wert": "1.5", "Status": "bereinigt"}
+        spark.createDataFrame([row], schema).write.mode("append").parquet(landing)
+        got = weather_stream_latest_values(spark, sf001, state_dir=os.path.join(tmp_dir, "s"), landing_dir=landing)
+    assert sorted((r.Standort, r.Parameter, r.Wert) for r in got.collect()) == [("A", "", 1.5), ("B", "", 1.5)]
+
+
 def test_streams_over_table_defaults(spark, sf001):
     assert air_snapshot_stream(spark, sf001).count() > 0
     assert weather_stream_latest_values(spark, sf001).count() > 0
