@@ -31,8 +31,9 @@ def linked_groups(links: DataFrame) -> DataFrame:
     chains shorten quickly. Rounds end when no root changes. Only linked ids are returned; links
     with a null end are ignored.
     """
-    ends = links.select("a", "b").where("a < b or a > b")
-    both = saved(ends.union(ends.select("b", "a")).distinct(), "links")
+    # One pass gives both directions: read twice, links that depend on row order could differ.
+    ends = links.where("a < b or a > b")
+    both = saved(ends.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))).distinct(), "links")
     roots = saved(both.groupBy(F.col("a").alias("id")).agg(F.min(F.least("a", "b")).alias("root")), "roots")
     while True:
         near = both.join(roots.select(F.col("id").alias("b"), "root"), "b").groupBy(F.col("a").alias("id")).agg(F.min("root").alias("near"))
