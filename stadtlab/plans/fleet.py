@@ -179,8 +179,14 @@ def fleet_total_forecast(spark: SparkSession, data_dir: str, until: int = FORECA
 def fleet_table_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build and write the yearly fleet table (shares, counts, total), partitioned by year so a
     rebuild replaces the years it produces; returns the written table."""
+    return write_fleet_table(_indicators(spark, data_dir), output)
+
+
+def write_fleet_table(indicators: DataFrame, output: str | None = None) -> DataFrame:
+    """Write the fleet table of the stacked indicator files; returns the written table."""
+    spark = indicators.sparkSession
     path = output_path(spark, output, "fleet_table")
-    table = ops.build_fleet_table(_indicators(spark, data_dir))
+    table = ops.build_fleet_table(indicators)
     write_partitioned(table.withColumn("_year", F.coalesce(F.col("INDIKATOR_JAHR"), F.lit(-1))), path, ["_year"])
     return spark.read.parquet(path).drop("_year")
 

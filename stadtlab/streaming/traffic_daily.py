@@ -38,14 +38,17 @@ def _handle(spark: SparkSession, state_dir: str):
             "MSID", "hour", F.col("LieferDat").try_cast("date").alias("LieferDat"), "AnzFahrzeuge", "AnzFahrzeugeStatus",
             F.trunc(F.to_date("hour"), "month").alias("month"),
         )
-        best = best_per_key(rows, ["MSID", "hour"], ORDER)
-        upsert_latest(spark, best, latest_path, ["MSID", "hour"], ORDER, "month")
-        touched = best.select("month").distinct()
-        latest = spark.read.parquet(latest_path).join(touched, "month", "left_semi")
-        daily = latest.groupBy("MSID", F.to_date("hour").alias("day"), "month").agg(
-            F.sum("AnzFahrzeuge").alias("vehicles"), F.count(F.lit(1)).alias("hours")
-        )
-        write_partitioned(daily.checkpoint(eager=True), daily_path, ["month"])
+        best = best_per_key(rows, ["MSID", "hour"], ORDER).persist()
+        try:
+            upsert_latest(spark, best, latest_path, ["MSID", "hour"], ORDER, "month")
+            touched = best.select("month").distinct()
+            latest = spark.read.parquet(latest_path).join(touched, "month", "left_semi")
+            daily = latest.groupBy("MSID", F.to_date("hour").alias("day"), "month").agg(
+                F.sum("AnzFahrzeuge").alias("vehicles"), F.count(F.lit(1)).alias("hours")
+            )
+            write_partitioned(daily, daily_path, ["month"])
+        finally:
+            best.unpersist()
 
     return handle
 
