@@ -6,7 +6,8 @@ the string. As the trigger depends on the string alone, equal strings lie in phr
 triggers, wherever they are.
 
 1. A scan sends each phrase's trigger and content hash to the task that owns the trigger. Phrases
-   that an earlier document has whole are repeats. They form the bulk in repetitive text.
+   that an earlier document has whole are repeats. They form the bulk in repetitive text. The hash
+   decides alone, so all its 64 bits are sent: 32 would agree by chance for common triggers.
 2. Phrases whose trigger recurs with other content may repeat in part. Only their bytes are
    fetched. Their suffixes are sorted by their first 50 bytes, and equal ones compared by document.
 3. The repeated strings are cut out of each text.
@@ -84,7 +85,7 @@ def pack(parts: int):
         owner = ((columns[4] >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
         order = np.argsort(owner, kind="stable")
         ends = np.searchsorted(owner[order], np.arange(parts + 1))
-        kinds = (np.int64, np.uint32, np.uint32, np.uint8, np.uint32, np.uint32)
+        kinds = (np.int64, np.uint32, np.uint32, np.uint8, np.uint32, np.uint64)
         columns = [x[order].astype(kind) for x, kind in zip(columns, kinds, strict=True)]
         used = np.flatnonzero(np.diff(ends))
         rows = [[int(p) for p in used]]
@@ -102,7 +103,7 @@ def pack(parts: int):
             for text in texts(batch["text"], 1 << 18):
                 doc, first, last, trigger, content, version = phrases(text)
                 narrow = (x.astype(kind) for x, kind in ((version[doc], np.uint32), (first, np.uint32), (last - first, np.uint8)))
-                found.append((place[text.first + doc], *narrow, trigger, content.astype(np.uint32)))
+                found.append((place[text.first + doc], *narrow, trigger, content))
                 held += len(doc)
                 if held >= PACK:
                     yield from blocks(found)
@@ -134,7 +135,7 @@ def compare_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for owner, docs, version, first, run, trigger, content, counts in zip(*(batch[i].to_pylist() for i in range(8)), strict=True):
             n = np.frombuffer(counts, np.uint32)
             key = (np.uint64(owner) << np.uint64(32)) | np.frombuffer(trigger, np.uint32).astype(np.uint64)
-            parts.append([np.repeat(np.frombuffer(docs, np.int64), n), np.repeat(np.frombuffer(version, np.uint32), n), np.frombuffer(first, np.uint32), np.frombuffer(run, np.uint8), key, np.frombuffer(content, np.uint32)])
+            parts.append([np.repeat(np.frombuffer(docs, np.int64), n), np.repeat(np.frombuffer(version, np.uint32), n), np.frombuffer(first, np.uint32), np.frombuffer(run, np.uint8), key, np.frombuffer(content, np.uint64)])
     if not parts:
         return
     columns = [np.concatenate(x) for x in zip(*parts, strict=True)]

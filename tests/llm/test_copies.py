@@ -76,6 +76,13 @@ def test_repeats_match_a_scan_over_all_strings(spark, docs, no_docs):
     assert cleaned.columns == docs.columns and texts[0] == corpus()[0][1] and 1 not in texts and texts[8] is None
 
 
+def test_phrases_with_like_hashes_are_not_cut(spark):
+    # Made up for the test: one trigger in other letters, with content hashes that agree in their lower 32 bits.
+    texts = ["fphtlobcfmynjjgieqepeoqosriapozfsyyddbrgdntxxvxrjt", "bdyhquprilmveicieqepeoqosriapozfsyyucoyacusatnzkwq"]
+    got = cut_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "doc_id").collect()
+    assert {r["doc_id"]: r["kept"].decode() for r in got} == dict(enumerate(texts))
+
+
 def test_leaks_match_all_pairs(spark, docs, no_docs, tmp_dir):
     shared = corpus()[5][1].split()[:60]
     items = [(1, " ".join(shared)), (2, " ".join(shared[:30] + ["other"] * 5)), (3, "one"), (4, ""), (5, None), (6, " ".join(shared[:20] + prose(20, 9).split()))]
