@@ -6,13 +6,16 @@ its own random code words, and each pair of words, one from either half, is a fi
 is compared with 2m code words to find its filters among m * m. Vectors that share a filter are
 verified with their cosine in double precision. Similar vectors share most of their filters.
 
+The more words a code has, the more vectors lie near few directions only. Vectors below a least
+number of filters therefore take their nearest ones, so that large tables lose no more links.
+
 Equal vectors are compared once. Filters with many vectors are compared in blocks.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from statistics import NormalDist
 
 import numpy as np
@@ -26,6 +29,8 @@ from stadtlab.sources.tables import read_table
 COSINE = 0.98
 #: Filters that a vector has on average.
 FILTERS_EACH = 48
+#: Filters that every vector has at least.
+FILTERS_LEAST = 32
 BLOCK = 512
 
 
@@ -56,8 +61,8 @@ def code(dimensions: int, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return turn, *(x / np.maximum(np.linalg.norm(x, axis=0), 1e-300) * np.sqrt(len(x) / dimensions) for x in both)
 
 
-def decode(words: int):
-    """List every filter of each vector."""
+def filter_finder(words: int) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that lists the filters of a vector of length 1."""
     cut = NormalDist().inv_cdf(1 - FILTERS_EACH / words**2)
     codes: dict[int, tuple[np.ndarray, ...]] = {}
 
@@ -68,8 +73,19 @@ def decode(words: int):
         bar = cut / np.sqrt(len(x))
         near = np.flatnonzero(first >= bar - second.max())
         a, b = np.nonzero(first[near][:, None] + second[None, :] >= bar)
-        # A vector near no filter's direction takes the nearest.
-        return near[a] * words + b if len(a) else np.array([first.argmax() * words + second.argmax()])
+        if len(a) >= FILTERS_LEAST:
+            return near[a] * words + b
+        # The nearest filters are pairs of each half's nearest words.
+        i, j = (np.argsort(-y, kind="stable")[:FILTERS_LEAST] for y in (first, second))
+        nearest = np.argsort(-(first[i][:, None] + second[j]), axis=None, kind="stable")[:FILTERS_LEAST]
+        return i[nearest // len(j)] * words + j[nearest % len(j)]
+
+    return filters
+
+
+def decode(words: int):
+    """List every filter of each vector."""
+    filters = filter_finder(words)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -2,7 +2,7 @@ import hashlib
 
 import numpy as np
 
-from stadtlab.llm.similar_vectors import vector_groups
+from stadtlab.llm.similar_vectors import filter_finder, vector_groups
 from stadtlab.llm.url_filter import judge_pages
 from stadtlab.llm.web_archive import find_captures, read_records, url_key, write_archives, write_index
 from stadtlab.session import scratch_path
@@ -55,3 +55,13 @@ def test_vectors_match_all_pairs(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["component_id"] == i and got[i]["kept"] for i in range(301, 306))
     expected = grouped(list(unit), lambda a, b: (a, b) in linked)
     assert sum(got[i]["component_id"] == expected[i] for i in unit) >= 0.97 * len(unit)
+
+
+def test_similar_vectors_share_filters_at_every_code_size():
+    draw = np.random.default_rng(5)
+    for words in (16, 64, 256):
+        filters, missed = filter_finder(words), 0
+        for _ in range(3000):
+            x, y = np.linalg.qr(draw.standard_normal((64, 2)))[0].T
+            missed += not np.intersect1d(filters(x), filters(0.98 * x + (1 - 0.98**2) ** 0.5 * y)).size
+        assert missed <= 1, words
