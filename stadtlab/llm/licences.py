@@ -1,23 +1,28 @@
-"""Licence notices in documents: lines compared with known texts by Dice's coefficient over word bigrams.
+"""Licence notices in documents: runs of words compared with known texts by Dice's coefficient over word bigrams.
 
-Lines are lower-cased and reduced to letters and digits. A line of a bigrams can reach similarity s
-with a template of b only if the smaller size is at least s / (2 - s) of the larger, so most lines
-are compared with few templates or none.
+Texts are lower-cased and reduced to letters and digits. A notice may start and end anywhere, also
+inside a line, and go over many lines. A run can reach similarity s with a template of b bigrams
+only if it shares at least b * s / (2 - s) of them, so most texts are compared with few templates or none.
 """
 
 from __future__ import annotations
 
+import pkgutil
 import re
-from collections import defaultdict
 from collections.abc import Iterator
+from itertools import repeat
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from stadtlab.sources.tables import read_table
 
 LEAST = 0.8
-#: Notices by SPDX identifier, as authors put them into their works.
+#: Licences by SPDX identifier whose terms are in the folder licence_texts.
+FULL_TEXTS = ("AGPL-3.0", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "GFDL-1.3", "GPL-1.0", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-1.1", "MPL-2.0")
+GNU_HEADER = "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+#: Notices by SPDX identifier, as authors put them into their works, and whole licences.
 NOTICES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -32,51 +37,86 @@ NOTICES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("GPL-1.0", GNU_HEADER.format("program", "General Public License", "1")),
+    ("GPL-2.0", GNU_HEADER.format("program", "General Public License", "2")),
+    ("GPL-3.0", GNU_HEADER.format("program", "General Public License", "3")),
+    ("LGPL-2.1", GNU_HEADER.format("library", "Lesser General Public License", "2.1")),
+    ("LGPL-3.0", GNU_HEADER.format("library", "Lesser General Public License", "3")),
+    ("AGPL-3.0", GNU_HEADER.format("program", "Affero General Public License", "3")),
+    *((name, pkgutil.get_data("stadtlab.llm", f"licence_texts/{name}.txt").decode()) for name in FULL_TEXTS),
 )
 WORD = re.compile(r"[^\W_]+")
 
 
-def bigrams(line: str) -> set[tuple[str, str]]:
-    words = WORD.findall(line.lower().replace("licence", "license"))
-    return set(zip(words, words[1:], strict=False))
+def words(text: str) -> list[str]:
+    return WORD.findall(text.lower().replace("licence", "license"))
 
 
 class Templates:
-    """Notices indexed by bigram, with the range of line sizes that can match any."""
+    """Notices indexed by bigram."""
 
     def __init__(self, notices: tuple[tuple[str, str], ...], least: float):
         self.least, self.names = least, [name for name, _ in notices]
-        sets = [bigrams(text) for _, text in notices]
-        self.sizes = [len(x) for x in sets]
-        self.bound = least / (2 - least)
-        self.smallest, self.largest = min(self.sizes) * self.bound, max(self.sizes) / self.bound
-        self.holding: dict[tuple[str, str], list[int]] = defaultdict(list)
-        for i, own in enumerate(sets):
-            for pair in own:
-                self.holding[pair].append(i)
-
-    def best(self, line: str) -> tuple[float, str] | None:
-        """The most similar notice, the first by name in a tie."""
-        # A repeated bigram counts once, so a line can have more words than bigrams, but not fewer.
-        if len(line) < 2 * self.smallest:
-            return None
-        own = bigrams(line)
-        if not self.smallest <= len(own) <= self.largest:
-            return None
-        shared: dict[int, int] = defaultdict(int)
-        for pair in own & self.holding.keys():
-            for i in self.holding[pair]:
-                if self.bound * max(len(own), self.sizes[i]) <= min(len(own), self.sizes[i]):
-                    shared[i] += 1
-        found = [(-2 * n / (len(own) + self.sizes[i]), self.names[i]) for i, n in shared.items()]
-        score, name = min(found, default=(0.0, ""))
-        return (-score, name) if -score >= self.least else None
+        found = [words(text) for _, text in notices]
+        self.numbers = {word: i for i, word in enumerate(sorted({x for own in found for x in own}), 1)}
+        codes = [self.codes(own) for own in found]
+        self.known = np.unique(np.concatenate(codes))
+        self.holding = np.stack([np.isin(self.known, own) for own in codes], axis=1)
+        self.sizes = self.holding.sum(0)
+        self.needed = self.sizes * least / (2 - least) - 1e-9
+        #: Bigrams that a run can have, with repeated ones.
+        self.reach = [int(len(own) * (2 - least) / least) + 1 for own in codes]
+
+    def codes(self, own: list[str]) -> np.ndarray:
+        """A number for each bigram; 0 if a word is in no notice."""
+        ids = np.fromiter(map(self.numbers.get, own, repeat(0)), np.int64, len(own))
+        return np.where((ids[:-1] > 0) & (ids[1:] > 0), ids[:-1] * (len(self.numbers) + 1) + ids[1:], 0)
+
+    def runs(self, own: list[str], codes: np.ndarray, which: np.ndarray) -> Iterator[tuple[int, float, str, int, int]]:
+        """(-shared bigrams, -similarity, licence, first bigram, end) of the best run from each start."""
+        last: dict[tuple[str, str], int] = {}
+        before = np.empty(len(codes), np.int64)
+        for i, pair in enumerate(zip(own, own[1:], strict=False)):
+            before[i] = last.get(pair, -1)
+            last[pair] = i
+        at = np.minimum(np.searchsorted(self.known, codes), len(self.known) - 1)
+        for t in which:
+            shared = self.holding[at, t] & (self.known[at] == codes)
+            total = np.concatenate([[0], np.cumsum(shared)])
+            ends = np.minimum(np.arange(len(codes)) + self.reach[t], len(codes))
+            for start in np.flatnonzero(shared & (total[ends] - total[:-1] >= self.needed[t])):
+                new = before[start : ends[start]] < start
+                common = np.cumsum(new & shared[start : ends[start]])
+                scores = 2 * common / (np.cumsum(new) + self.sizes[t])
+                k = int(scores.argmax())
+                if scores[k] >= self.least:
+                    yield -int(common[k]), -float(scores[k]), self.names[t], int(start), int(start) + k + 1
+
+    def find(self, text: str) -> list[tuple[int, str, float]]:
+        """(line, licence, similarity) of each notice. Of runs that overlap, the one that shares most with its template counts."""
+        own = words(text)
+        if len(own) < 2:
+            return []
+        codes = self.codes(own)
+        some = np.unique(codes[codes > 0])
+        at = np.minimum(np.searchsorted(self.known, some), len(self.known) - 1)
+        which = np.flatnonzero(self.holding[at[self.known[at] == some]].sum(0) >= self.needed)
+        if not len(which):
+            return []
+        taken, found = np.zeros(len(own), bool), []
+        for _, score, name, start, end in sorted(self.runs(own, codes, which)):
+            if not taken[start : end + 1].any():
+                taken[start : end + 1] = True
+                found.append((start, name, -score))
+        ends = np.cumsum([len(words(line)) for line in text.split("\n")])
+        return [(int(np.searchsorted(ends, start, "right")) + 1, name, score) for start, name, score in sorted(found)]
 
 
 def find_notices(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, least: float = LEAST) -> DataFrame:
-    """(doc_id, line, licence, similarity) for every line of ``docs`` (doc_id, text) that is a licence notice.
+    """(doc_id, line, licence, similarity) for every licence notice in ``docs`` (doc_id, text).
 
-    Lines count from 1. Null and empty texts have none; repeated rows are reported each.
+    ``line`` is the one in which the notice starts, from 1. Null and empty texts have none; repeated
+    rows are reported each.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,12 +124,11 @@ def find_notices(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES
         for batch in batches:
             rows, lines, names, scores = [], [], [], []
             for i, text in enumerate(batch["text"]):
-                for k, line in enumerate((text.as_py() or "").split("\n"), 1):
-                    if found := templates.best(line):
-                        rows.append(i)
-                        lines.append(k)
-                        scores.append(found[0])
-                        names.append(found[1])
+                for line, name, score in templates.find(text.as_py() or ""):
+                    rows.append(i)
+                    lines.append(line)
+                    names.append(name)
+                    scores.append(score)
             yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(rows, pa.int64())), pa.array(lines, pa.int64()), pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "line", "licence", "similarity"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stadtlab.llm.language_model import score_documents
-from stadtlab.llm.licences import find_notices
+from stadtlab.llm.licences import FULL_TEXTS, LEAST, NOTICES, Templates, find_notices
 from stadtlab.llm.mixing import mix_sources, source_targets
 from stadtlab.llm.toxicity import DRIFT, fit_toxicity, score_toxicity, segments
 from tests.llm.rows import corpus, prose, tokens
@@ -98,3 +98,21 @@ def test_notices_are_found_by_line(spark):
     rows = [(1, "some text\nLicensed under the Apache License, Version 2.0\nmore"), (2, "released  under the MIT licence!"), (3, "a licence to thrill"), (4, ""), (None, None)]
     got = find_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert [(r["doc_id"], r["line"], r["licence"], r["similarity"]) for r in got] == [(1, 2, "Apache-2.0", 1.0), (2, 1, "MIT", 1.0)]
+
+
+def test_notices_are_found_across_and_inside_lines(spark):
+    grant = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\nin the Software without restriction"
+    clause = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:"
+    header = "# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation; either version 2 of the License, or\n# (at your option) any later version."
+    inside = "The tool that we wrote for this study last year is released under the MIT License. and can be had from the authors on request"
+    rows = [(1, "Copyright 2020\n\n" + grant), (2, clause), (3, "#!/bin/sh\n" + header), (4, inside), (5, inside + "\n" + inside), (6, "Permission is granted to any person with a copy of the software")]
+    rows += [(7, "A\n" + " ".join(dict(NOTICES)["ISC"].split()) + " B")]
+    got = find_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["line"], r["licence"]) for r in got) == [(1, 3, "MIT"), (2, 1, "BSD-3-Clause"), (3, 2, "GPL-2.0"), (4, 1, "MIT"), (5, 1, "MIT"), (5, 2, "MIT"), (7, 2, "ISC")]
+
+
+def test_whole_licences_are_told_apart():
+    templates = Templates(NOTICES, LEAST)
+    for name in FULL_TEXTS:
+        text = dict(NOTICES)[name]
+        assert templates.find("Some words first.\n" + text.replace("COPYRIGHT HOLDER", "AUTHOR"))[0][:2] == (2, name)
