@@ -20,7 +20,6 @@ files of finished tasks are listed.
 from __future__ import annotations
 
 import os
-import re
 import uuid
 from collections.abc import Callable, Iterator
 from functools import cache
@@ -34,6 +33,7 @@ from pyspark.sql import functions as F
 
 from stadtlab.llm.tables import saved, shuffle_partitions
 from stadtlab.llm.web_archive import open_folder
+from stadtlab.llm.words import Text, texts
 from stadtlab.session import scratch_path
 from stadtlab.sources.tables import read_table
 
@@ -49,8 +49,9 @@ TABLE_BITS = 20
 KNOWN_WORDS = 1 << 20
 NO_ID = -(1 << 63)
 END_ID = 0
-#: Cuts a text where no token of a byte-level tokenizer can reach across: before white space, and between an ASCII letter and a full stop or comma.
-WORD = re.compile(r"\s*[A-Za-z]+(?![^\s.,])|\s*\S+|\s+")
+#: Bytes of text whose words are looked up together.
+TEXT_BYTES = 8 << 20
+VISIBLE, LETTER, SPACE, STOP = (np.array([f(b) for b in range(256)]) for f in (lambda b: 32 < b < 127, lambda b: b < 128 and chr(b).isalpha(), lambda b: b in b" \n", lambda b: b in b".,"))
 
 
 class Shard(NamedTuple):
@@ -143,9 +144,23 @@ def decode(shard: Shard, first: int, end: int) -> np.ndarray:
     return out[first - start : end - start]
 
 
+def pieces(text: Text) -> tuple[pa.StringArray, np.ndarray]:
+    """Words with the white space before them, and where each document's begin and end.
+
+    Texts are cut where no token of a byte-level tokenizer reaches across: between a visible ASCII
+    character and a space or line end, and between an ASCII letter and a full stop or comma.
+    """
+    before, after = text.data[:-1], text.data[1:]
+    cut = np.zeros(len(text.data) + 1, bool)
+    cut[1:-1] = VISIBLE[before] & SPACE[after] | LETTER[before] & STOP[after]
+    cut[text.offsets] = True
+    at = np.flatnonzero(cut).astype(np.int32)
+    return pa.StringArray.from_buffers(len(at) - 1, pa.py_buffer(at), pa.py_buffer(text.data)), np.searchsorted(at, text.offsets)
+
+
 @cache
-def encoder(path: str) -> Callable[[list[str]], list[np.ndarray]]:
-    """A function that encodes whole texts, without special tokens around them.
+def encoder(path: str) -> Callable[[pa.Array], Iterator[np.ndarray]]:
+    """A function that gives the ids of each text, without special tokens around them.
 
     With a byte-level tokenizer each distinct word is encoded once and remembered, also by later tasks.
     """
@@ -154,27 +169,36 @@ def encoder(path: str) -> Callable[[list[str]], list[np.ndarray]]:
     # Spark's tasks already keep all cores busy.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
-
-    def encode_whole(texts: list[str]) -> list[np.ndarray]:
-        return [np.array(x.ids, np.uint32) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    marks = [x.content for x in tokenizer.get_added_tokens_decoder().values()]
-    if tokenizer.normalizer is not None or "ByteLevel(add_prefix_space=False" not in repr(tokenizer.pre_tokenizer):
-        return encode_whole
+    # Added tokens may hold any characters, so texts with one are encoded whole.
+    marks = [x.content.encode() for x in tokenizer.get_added_tokens_decoder().values()]
+    by_word = tokenizer.normalizer is None and "ByteLevel(add_prefix_space=False" in repr(tokenizer.pre_tokenizer)
     known: dict[str, bytes] = {}
 
-    def encode(texts: list[str]) -> list[np.ndarray]:
-        # Added tokens may hold any characters, so texts with one are encoded whole.
-        whole = [i for i, text in enumerate(texts) if any(x in text for x in marks)]
-        words = [WORD.findall(text) for text in texts]
-        if len(known) > KNOWN_WORDS:
-            known.clear()
-        new = list(set().union(*words) - known.keys())
-        known.update(zip(new, (x.tobytes() for x in encode_whole(new)), strict=True))
-        out = [np.frombuffer(b"".join(map(known.__getitem__, x)), np.uint32) for x in words]
-        for i, ids in zip(whole, encode_whole([texts[i] for i in whole]), strict=True):
-            out[i] = ids
-        return out
+    def encode_whole(texts: list[str]) -> list[bytes]:
+        return [np.array(x.ids, np.uint32).tobytes() for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(column: pa.Array) -> Iterator[np.ndarray]:
+        for text in texts(column, TEXT_BYTES):
+            data = text.data.tobytes()
+            if not by_word or any(mark in data for mark in marks):
+                whole = encode_whole([data[a:b].decode() for a, b in zip(text.offsets[:-1], text.offsets[1:], strict=True)])
+                yield from (np.frombuffer(x, np.uint32) for x in whole)
+                continue
+            words, ends = pieces(text)
+            words = words.dictionary_encode()
+            if len(known) > KNOWN_WORDS:
+                known.clear()
+            distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+            new = [x for x in distinct if x not in known]
+            known.update(zip(new, encode_whole(new), strict=True))
+            parts = [known[x] for x in distinct]
+            sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+            which = words.indices.to_numpy()
+            counts = sizes[which]
+            before = np.append(0, np.cumsum(counts))
+            places = np.repeat((np.cumsum(sizes) - sizes)[which] - before[:-1], counts) + np.arange(before[-1])
+            ids, ends = np.frombuffer(b"".join(parts), np.uint32)[places], before[ends]
+            yield from (ids[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True))
 
     return encode
 
@@ -203,14 +227,13 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END
                 return at + len(data)
 
             for batch in batches:
-                for lot in (batch.slice(i, 256) for i in range(0, len(batch), 256)):
-                    for doc_id, own in zip(lot["doc_id"].to_pylist(), encode([x or "" for x in lot["text"].to_pylist()]), strict=True):
-                        names.append(NO_ID if doc_id is None else doc_id)
-                        ids.append(np.concatenate([own, end]))
-                        held += len(ids[-1])
-                        if held >= SHARD_IDS:
-                            at = flush()
-                            ids, names, held = [], [], 0
+                for doc_id, own in zip(batch["doc_id"].to_pylist(), encode(batch["text"]), strict=True):
+                    names.append(NO_ID if doc_id is None else doc_id)
+                    ids.append(np.concatenate([own, end]))
+                    held += len(ids[-1])
+                    if held >= SHARD_IDS:
+                        at = flush()
+                        ids, names, held = [], [], 0
             if ids:
                 at = flush()
         kinds = (pa.int32(), pa.string(), pa.int64(), pa.int64(), pa.int64())

@@ -2,6 +2,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stadtlab.llm.token_files import NO_ID, compress, decode, encoder, pack, read_tokens, unpack, write_tokens
@@ -34,8 +35,10 @@ def test_any_run_of_ids_is_decoded(ids):
 
 def test_words_are_encoded_like_whole_texts(tokenizer_path):
     # Made up for the test: white space, punctuation and marks where words might be cut wrongly.
-    texts = ["a  b\n\n c.d, e...f .g,", "don't naïve.x 12.5,3 a. b  c\x1cd", " <|endoftext|> a<|endoftext|>.b", "", "  ", "é.,.é x!.y !,a", prose(200, 3) + ". " + prose(9, 4)]
-    assert [x.tolist() for x in encoder(tokenizer_path)(texts)] == [encoded(tokenizer_path, x) for x in texts]
+    texts = ["a  b\n\n c.d, e...f .g,", "don't naïve.x 12.5,3 a. b  c\x1cd", " <|endoftext|> a<|endoftext|>.b", "", "  ", "é.,.é x!.y !,a", "a\x00 b", None, "x\x85 y\xa0 z\x0b \x0c\n w\u2003\u2003 v", prose(200, 3) + ". " + prose(9, 4)]
+    expected = [encoded(tokenizer_path, x) for x in texts]
+    assert [x.tolist() for x in encoder(tokenizer_path)(pa.array(texts))] == expected
+    assert [next(encoder(tokenizer_path)(pa.array([x], pa.string()))).tolist() for x in texts] == expected
 
 
 def test_files_hold_all_documents_in_order(spark, tmp_dir, tokenizer_path):
