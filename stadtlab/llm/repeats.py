@@ -10,8 +10,11 @@ triggers, wherever they are.
    decides alone, so all its 64 bits are sent: 32 would agree by chance for common triggers.
 2. Phrases whose trigger recurs with other content may repeat in part. Only their bytes are
    fetched. Their suffixes are sorted by their first 50 bytes, and equal ones compared by document.
+   Where very many phrases share a trigger, their 50-byte strings are dealt out one by one.
 3. The repeated strings are cut out of each text.
 
+The texts themselves stay where the first scan wrote them; marks are sent back to that place.
+
 "Earlier" means a smaller doc_id. Null ids come last. Rows that share an id do not cut each other.
 """
 
@@ -25,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stadtlab.llm.tables import saved, shuffle_partitions
+from stadtlab.llm.tables import in_place, saved, shuffle_partitions
 from stadtlab.llm.words import Text, mixed, powers, rolling, texts
 from stadtlab.sources.tables import read_table
 
@@ -34,8 +37,13 @@ TRIGGER = 20
 LAST = (1 << 63) - 1
 #: Phrases that a task gathers before it sends them on.
 PACK = 400_000
-LISTS = ("cut_from", "cut_to", "ask_from", "ask_to", "ask_key")
-MARKS = "place long, version long, " + ", ".join(f"{x} array<long>" for x in LISTS)
+#: Phrases round one trigger from which their strings are dealt out one by one.
+MANY = 1000
+#: A phrase or string: document, version of its text, first byte, end, and the key to fetch it for or 0 to cut it.
+MARK = np.dtype([("place", "<i8"), ("version", "<u4"), ("first", "<u4"), ("end", "<u4"), ("key", "<i8")])
+SENT = "home int, marks binary"
+SPANS = ("first", "end", "key")
+BY_DOCUMENT = "home int, place long, version long, " + ", ".join(f"{x} array<long>" for x in SPANS)
 
 
 def string_hashes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -78,9 +86,9 @@ def phrases(text: Text) -> tuple[np.ndarray, ...]:
 
 
 def pack(parts: int):
-    """Send phrases on in one binary block for each task that owns triggers."""
+    """Send phrases on in one binary block for each pair of a home and a task that owns triggers."""
 
-    def blocks(found: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+    def blocks(home: int, found: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
         columns = [np.concatenate(x) for x in zip(*found, strict=True)]
         owner = ((columns[4] >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
         order = np.argsort(owner, kind="stable")
@@ -88,100 +96,145 @@ def pack(parts: int):
         kinds = (np.int64, np.uint32, np.uint32, np.uint8, np.uint32, np.uint64)
         columns = [x[order].astype(kind) for x, kind in zip(columns, kinds, strict=True)]
         used = np.flatnonzero(np.diff(ends))
-        rows = [[int(p) for p in used]]
         new = np.concatenate([[True], (columns[0][1:] != columns[0][:-1]) | (columns[1][1:] != columns[1][:-1])]) if len(order) else np.zeros(0, bool)
         new[ends[used]] = True
+        rows = []
         for k, x in enumerate(columns):
             rows.append([x[a:b][new[a:b]].tobytes() if k < 2 else x[a:b].tobytes() for a, b in zip(ends[used], ends[used + 1], strict=True)])
         rows.append([np.diff(np.append(np.flatnonzero(new[a:b]), b - a)).astype(np.uint32).tobytes() for a, b in zip(ends[used], ends[used + 1], strict=True)])
-        yield pa.RecordBatch.from_arrays([pa.array(rows[0], pa.int32()), *(pa.array(x, pa.binary()) for x in rows[1:])], ["owner", *"abcdefg"])
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array([home] * len(used), pa.int32()), *(pa.array(x, pa.binary()) for x in rows)], ["owner", "home", *"abcdefg"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, held = [], 0
+        found, held, last = [], 0, None
         for batch in batches:
-            place = np.asarray(batch["place"])
-            for text in texts(batch["text"], 1 << 18):
-                doc, first, last, trigger, content, version = phrases(text)
-                narrow = (x.astype(kind) for x, kind in ((version[doc], np.uint32), (first, np.uint32), (last - first, np.uint8)))
-                found.append((place[text.first + doc], *narrow, trigger, content))
-                held += len(doc)
-                if held >= PACK:
-                    yield from blocks(found)
+            homes = np.asarray(batch["home"])
+            edges = np.flatnonzero(np.diff(homes)) + 1
+            for at, end in zip([0, *edges], [*edges, len(batch)], strict=True):
+                if held and homes[at] != last:
+                    yield from blocks(last, found)
                     found, held = [], 0
+                last, lot = int(homes[at]), batch.slice(at, end - at)
+                place = np.asarray(lot["place"])
+                for text in texts(lot["text"], 1 << 18):
+                    doc, first, last_start, trigger, content, version = phrases(text)
+                    narrow = (x.astype(kind) for x, kind in ((version[doc], np.uint32), (first, np.uint32), (last_start - first, np.uint8)))
+                    found.append((place[text.first + doc], *narrow, trigger, content))
+                    held += len(doc)
+                    if held >= PACK:
+                        yield from blocks(last, found)
+                        found, held = [], 0
         if held:
-            yield from blocks(found)
+            yield from blocks(last, found)
 
     return scan
 
 
-def as_marks(place: np.ndarray, version: np.ndarray, cuts: np.ndarray, first: np.ndarray, end: np.ndarray, key: np.ndarray) -> pa.RecordBatch:
-    """One row per document with its strings to cut and its phrases to fetch."""
-    order = np.lexsort((first, version, place))
-    place, version, cuts, first, end, key = (x[order] for x in (place, version, cuts, first, end, key))
-    new = np.flatnonzero(np.concatenate([[True], (place[1:] != place[:-1]) | (version[1:] != version[:-1])])) if len(place) else np.zeros(0, np.int64)
+def sent_home(home: np.ndarray, place: np.ndarray, version: np.ndarray, first: np.ndarray, end: np.ndarray, key: np.ndarray) -> pa.RecordBatch:
+    """One row of marks for each home."""
+    order = np.argsort(home, kind="stable")
+    marks = np.empty(len(order), MARK)
+    for name, x in zip(MARK.names, (place, version, first, end, key), strict=True):
+        marks[name] = x[order]
+    homes, starts = np.unique(home[order], return_index=True)
+    blocks = [marks[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(marks)], strict=True)]
+    return pa.RecordBatch.from_arrays([pa.array(homes, pa.int32()), pa.array(blocks, pa.binary())], ["home", "marks"])
+
 
-    def lists(values: np.ndarray, which: np.ndarray) -> pa.Array:
-        ends = np.concatenate([[0], np.cumsum(which)])[np.append(new, len(which))]
-        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values[which].astype(np.int64)))
+def by_document(cut: bool):
+    """Gather the marks of each home by document: strings to cut, joined where they touch, or phrases to fetch."""
 
-    columns = [lists(first, cuts), lists(end, cuts), lists(first, ~cuts), lists(end, ~cuts), lists(key, ~cuts)]
-    return pa.RecordBatch.from_arrays([pa.array(place[new]), pa.array(version[new].astype(np.int64)), *columns], ["place", "version", *LISTS])
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, list[np.ndarray]] = {}
+        for batch in batches:
+            for home, data in zip(batch["home"].to_pylist(), batch["marks"], strict=True):
+                marks = np.frombuffer(data.as_buffer(), MARK)
+                found.setdefault(home, []).append(marks[(marks["key"] == 0) == cut])
+        for home, blocks in found.items():
+            marks = np.concatenate(blocks)
+            marks = marks[np.lexsort((marks["first"], marks["version"], marks["place"]))]
+            if not len(marks):
+                continue
+            other = np.append(True, (marks["place"][1:] != marks["place"][:-1]) | (marks["version"][1:] != marks["version"][:-1]))
+            first, end = marks["first"].astype(np.int64), marks["end"].astype(np.int64)
+            if cut:
+                # The furthest end so far in each document tells where a gap begins.
+                shift = np.cumsum(other) << 33
+                reach = np.maximum.accumulate(end + shift) - shift
+                start = other | np.append(True, first[1:] > reach[:-1])
+                first, end = first[start], reach[np.append(np.flatnonzero(start)[1:], len(marks)) - 1]
+                marks, other = marks[start], other[start]
+            new = np.flatnonzero(other)
+            ends = pa.array(np.append(new, len(marks)).astype(np.int32))
+            columns = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (first, end, marks["key"].copy())]
+            heads = [pa.array(np.full(len(new), home, np.int32)), pa.array(marks["place"][new]), pa.array(marks["version"][new].astype(np.int64))]
+            yield pa.RecordBatch.from_arrays([*heads, *columns], ["home", "place", "version", *SPANS])
+
+    return gather
 
 
 def compare_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Mark phrases that an earlier document has whole, and those that may repeat in part."""
     parts: list[list[np.ndarray]] = []
     for batch in batches:
-        for owner, docs, version, first, run, trigger, content, counts in zip(*(batch[i].to_pylist() for i in range(8)), strict=True):
+        for owner, home, docs, version, first, run, trigger, content, counts in zip(*(batch[i].to_pylist() for i in range(9)), strict=True):
             n = np.frombuffer(counts, np.uint32)
             key = (np.uint64(owner) << np.uint64(32)) | np.frombuffer(trigger, np.uint32).astype(np.uint64)
-            parts.append([np.repeat(np.frombuffer(docs, np.int64), n), np.repeat(np.frombuffer(version, np.uint32), n), np.frombuffer(first, np.uint32), np.frombuffer(run, np.uint8), key, np.frombuffer(content, np.uint64)])
+            homes = np.full(len(key), home, np.int32)
+            parts.append([homes, np.repeat(np.frombuffer(docs, np.int64), n), np.repeat(np.frombuffer(version, np.uint32), n), np.frombuffer(first, np.uint32), np.frombuffer(run, np.uint8), key, np.frombuffer(content, np.uint64)])
     if not parts:
         return
     columns = [np.concatenate(x) for x in zip(*parts, strict=True)]
     del parts
     # Only triggers that occur more than once can matter.
-    _, back, counts = np.unique(columns[4], return_inverse=True, return_counts=True)
+    _, back, counts = np.unique(columns[5], return_inverse=True, return_counts=True)
     columns = [x[counts[back] > 1] for x in columns]
-    place, version, first, run, key, content = columns
-    if not len(place):
+    if not len(columns[0]):
         return
-    order = np.lexsort((place, content, key))
-    place, version, first, run, key, content = (x[order] for x in columns)
+    order = np.lexsort((columns[1], columns[6], columns[5]))
+    home, place, version, first, run, key, content = (x[order] for x in columns)
     new_key = np.concatenate([[True], key[1:] != key[:-1]])
     new_phrase = new_key | np.concatenate([[True], content[1:] != content[:-1]])
     group = np.cumsum(new_key) - 1
     earliest = place[np.flatnonzero(new_phrase)][np.cumsum(new_phrase) - 1]
     starts = np.flatnonzero(new_key)
-    several = (np.minimum.reduceat(place, starts) < np.maximum.reduceat(place, starts)) & (np.add.reduceat(new_phrase.astype(np.int64), starts) > 1)
+    contents = np.add.reduceat(new_phrase.astype(np.int64), starts)
+    several = (np.minimum.reduceat(place, starts) < np.maximum.reduceat(place, starts)) & (contents > 1)
     cuts = place > earliest
     keep = cuts | several[group]
-    first = first.astype(np.int64)
-    yield as_marks(*(x[keep] for x in (place, version, cuts, first, first + run + LENGTH, key.view(np.int64))))
+    # Odd keys are those of triggers with many phrases; no key is 0.
+    asks = np.where(cuts, 0, ((key.view(np.int64) + 1) << 1) | (contents > MANY)[group])
+    yield sent_home(*(x[keep] for x in (home, place, version, first, first.astype(np.int64) + run + LENGTH, asks)))
 
 
 def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of the phrases that may repeat in part."""
     for batch in batches:
         rows = []
-        marks = batch["marks"].to_pylist()
+        marks, heads = batch["marks"].to_pylist(), list(zip(batch["home"].to_pylist(), batch["place"].to_pylist(), strict=True))
         for text in texts(batch["text"]):
             version = versions(text, rolling(text.data))
             for i in range(len(version)):
                 own = text.data[text.offsets[i] : text.offsets[i + 1]]
                 for mark in marks[text.first + i]:
-                    if mark["version"] == version[i]:
-                        rows += [(key, mark["place"], mark["version"], a, own[a:b].tobytes()) for a, b, key in zip(mark["ask_from"], mark["ask_to"], mark["ask_key"], strict=True)]
+                    if mark["version"] != version[i]:
+                        continue
+                    for a, b, key in zip(mark["first"], mark["end"], mark["key"], strict=True):
+                        head = (*heads[text.first + i], mark["version"])
+                        if key & 1:
+                            strings = string_hashes(own[a:b], LENGTH)[0].view(np.int64).tolist()
+                            rows += [(x, *head, a + k, own[a + k : a + k + LENGTH].tobytes()) for k, x in enumerate(strings)]
+                        else:
+                            rows.append((key, *head, a, own[a:b].tobytes()))
         if rows:
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), kinds, strict=True)], ["key", "place", "version", "start", "phrase"])
+            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), kinds, strict=True)], ["key", "home", "place", "version", "start", "phrase"])
 
 
 def compare_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sort the suffixes of the fetched phrases by their first 50 bytes and mark those of earlier documents."""
     found = []
     for batch in batches:
-        place, version, start = (np.asarray(batch[x]) for x in ("place", "version", "start"))
+        heads = [np.asarray(batch[x]) for x in ("home", "place", "version", "start")]
         column = batch["phrase"].cast(pa.large_binary())
         at = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
         data = np.frombuffer(column.buffers()[2], np.uint8)[at[0] : at[-1]]
@@ -190,21 +243,21 @@ def compare_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         row = np.repeat(np.arange(len(counts)), counts)
         shift = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
         hashes, _ = string_hashes(data, LENGTH)
-        found.append((hashes[at[row] + shift], place[row], version[row], start[row] + shift))
+        found.append((hashes[at[row] + shift], *(x[row] for x in heads[:3]), heads[3][row] + shift))
     if not found:
         return
-    hashes, place, version, start = (np.concatenate(x) for x in zip(*found, strict=True))
-    order = np.lexsort((place, hashes))
-    hashes, place, version, start = (x[order] for x in (hashes, place, version, start))
+    columns = [np.concatenate(x) for x in zip(*found, strict=True)]
+    order = np.lexsort((columns[2], columns[0]))
+    hashes, home, place, version, start = (x[order] for x in columns)
     new = np.concatenate([[True], hashes[1:] != hashes[:-1]])
     cut = place > place[np.flatnonzero(new)][np.cumsum(new) - 1]
-    place, version, start = place[cut], version[cut], start[cut]
+    home, place, version, start = (x[cut] for x in (home, place, version, start))
     order = np.lexsort((start, version, place))
-    place, version, start = place[order], version[order], start[order]
+    home, place, version, start = (x[order] for x in (home, place, version, start))
     if len(place):
         first = np.concatenate([[True], (place[1:] != place[:-1]) | (version[1:] != version[:-1]) | (start[1:] > start[:-1] + 1)])
         last = np.append(first[1:], True)
-        yield as_marks(place[first], version[first], np.ones(first.sum(), bool), start[first], start[last] + LENGTH, start[first])
+        yield sent_home(home[first], place[first], version[first], start[first], start[last] + LENGTH, np.zeros(first.sum(), np.int64))
 
 
 def cut_out(schema_names: list[str], whole_characters: bool):
@@ -220,8 +273,8 @@ def cut_out(schema_names: list[str], whole_characters: bool):
                     steps = np.zeros(len(own) + 1, np.int64)
                     for mark in marks[text.first + i] or ():
                         if mark["version"] == version[i]:
-                            np.add.at(steps, mark["cut_from"], 1)
-                            np.add.at(steps, mark["cut_to"], -1)
+                            np.add.at(steps, mark["first"], 1)
+                            np.add.at(steps, mark["end"], -1)
                     gone = np.cumsum(steps[:-1]) > 0
                     if whole_characters and gone.any():
                         lead = np.flatnonzero((own & 0xC0) != 0x80)
@@ -245,17 +298,23 @@ def cut_repeats(docs: DataFrame, *columns: str, whole_characters: bool = False)
     """
     parts = shuffle_partitions(docs.sparkSession)
     place = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST))
-    slim = docs.select(place.alias("place"), "text")
-    packed = slim.mapInArrow(pack(parts), "owner int, " + ", ".join(f"{x} binary" for x in "abcdefg"))
-    marks = saved(packed.repartitionById(parts, "owner").mapInArrow(compare_phrases, MARKS), "phrases")
+    needed = docs.select(*dict.fromkeys([*columns, "text"]), place.alias("_place"))
+    kept = in_place(needed, "_home", "texts")
+    slim = kept.select(F.col("_place").alias("place"), F.col("_home").alias("home"), "text")
+
+    packed = slim.mapInArrow(pack(parts), "owner int, home int, " + ", ".join(f"{x} binary" for x in "abcdefg"))
+    marks = saved(packed.repartitionById(parts, "owner").mapInArrow(compare_phrases, SENT), "phrases")
+
+    def gathered(sent: DataFrame, cut: bool) -> DataFrame:
+        documents = sent.repartition(parts, "home").mapInArrow(by_document(cut), BY_DOCUMENT)
+        return documents.groupBy("home", "place").agg(F.collect_list(F.struct("version", *SPANS)).alias("marks"))
 
-    asked = marks.where(F.size("ask_from") > 0).groupBy("place").agg(F.collect_list(F.struct("place", "version", "ask_from", "ask_to", "ask_key")).alias("marks"))
-    fetched = slim.join(asked, "place").select("text", "marks").mapInArrow(fetch, "key long, place long, version long, start long, phrase binary")
-    partial = saved(fetched.repartition("key").mapInArrow(compare_strings, MARKS), "strings")
+    asked = slim.join(gathered(marks, False), ["home", "place"]).select("home", "place", "text", "marks")
+    fetched = asked.mapInArrow(fetch, "key long, home int, place long, version long, start long, phrase binary")
+    partial = saved(fetched.repartition("key").mapInArrow(compare_strings, SENT), "strings")
 
-    cuts = marks.union(partial).where(F.size("cut_from") > 0)
-    cuts = saved(cuts.groupBy(F.col("place").alias("_place")).agg(F.collect_list(F.struct("version", "cut_from", "cut_to")).alias("_marks")), "cuts")
-    joined = docs.withColumn("_at", place).join(cuts, F.col("_at") == F.col("_place"), "left")
+    cuts = gathered(marks.union(partial), True).select(F.col("home").alias("_home"), F.col("place").alias("_place"), F.col("marks").alias("_marks"))
+    joined = kept.join(cuts, ["_home", "_place"], "left")
     names = list(dict.fromkeys([*columns, "text", "_marks"]))
     added = StructType.fromDDL("n_bytes long, n_removed long, n_spans long, kept binary")
     schema = StructType([*docs.select(*columns).schema.fields, *added.fields])

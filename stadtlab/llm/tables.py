@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,22 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def in_place(df: DataFrame, home: str, name: str) -> DataFrame:
+    """``df`` written as it is partitioned, with a column ``home`` that numbers the partitions.
+
+    The table is bucketed by ``home``, so it can be joined on that column again and again without
+    sending its rows anywhere.
+    """
+    spark = df.sparkSession
+    table = f"{name}_{uuid.uuid4().hex}"
+    buckets = 2 * shuffle_partitions(spark)
+    df.withColumn(home, F.spark_partition_id()).write.bucketBy(buckets, home).option("path", scratch_path(spark, name)).saveAsTable(table)
+    written = spark.table(table).select("*")
+    # The plan knows the files; only the entry in the catalog goes.
+    spark.sql(f"DROP TABLE {table}")
+    return written
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -76,6 +76,22 @@ def test_repeats_match_a_scan_over_all_strings(spark, docs, no_docs):
     assert cleaned.columns == docs.columns and texts[0] == corpus()[0][1] and 1 not in texts and texts[8] is None
 
 
+def test_passages_between_ever_new_words_are_cut_exactly(spark):
+    # More documents than share a trigger elsewhere, so that its strings are dealt out one by one.
+    passage = prose(12, 11)
+    texts = [f"{prose(2, 9000 + i)} {passage} {prose(2, 20000 + i)}".encode() for i in range(1500)]
+    first: dict[bytes, int] = {}
+    kept = {}
+    for i, text in enumerate(texts):
+        gone = bytearray(len(text))
+        for k in range(len(text) - 49):
+            if first.setdefault(text[k : k + 50], i) < i:
+                gone[k : k + 50] = b"\1" * 50
+        kept[i] = bytes(x for x, cut in zip(text, gone, strict=True) if not cut)
+    docs = spark.createDataFrame([(i, x.decode()) for i, x in enumerate(texts)], "doc_id long, text string").repartition(7)
+    assert {r["doc_id"]: bytes(r["kept"]) for r in cut_repeats(docs, "doc_id").collect()} == kept
+
+
 def test_phrases_with_like_hashes_are_not_cut(spark):
     # Made up for the test: one trigger in other letters, with content hashes that agree in their lower 32 bits.
     texts = ["fphtlobcfmynjjgieqepeoqosriapozfsyyddbrgdntxxvxrjt", "bdyhquprilmveicieqepeoqosriapozfsyyucoyacusatnzkwq"]
