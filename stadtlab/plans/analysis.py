@@ -122,7 +122,8 @@ WHERE day BETWEEN CAST(s AS DATE) AND CAST(e AS DATE)
 # ----------------------------------------------------------------------- seasons and summaries
 
 
-def _two_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily NO2 and daily city vehicles as (series, day, value) rows."""
     no2 = daily_no2(spark, data_dir).select(F.lit("nitrogen_dioxide").alias("series"), "day", F.col("no2").alias("value"))
     veh = daily_city_vehicles(spark, data_dir).select(F.lit("vehicles").alias("series"), "day", F.col("vehicles").alias("value"))
     return no2.unionByName(veh)
@@ -130,7 +131,7 @@ def _two_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summer and winter means of daily NO2 and daily city traffic, each day weighted once."""
-    tagged = _two_series(spark, data_dir).withColumn("season", season("day")).filter(F.col("season").isNotNull())
+    tagged = daily_series(spark, data_dir).withColumn("season", season("day")).filter(F.col("season").isNotNull())
     return tagged.groupBy("series", "season").agg(F.avg("value").alias("mean_value"), F.count(F.lit(1)).alias("days"))
 
 
@@ -149,7 +150,7 @@ SELECT series, season, AVG(value) AS mean_value, COUNT(*) AS days FROM (
 
 def describe_measure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample deviation, extremes and quartiles of daily traffic and daily NO2."""
-    return stats.describe(_two_series(spark, data_dir), "value", ["series"])
+    return stats.describe(daily_series(spark, data_dir), "value", ["series"])
 
 
 DESCRIBE_MEASURE_SQL = f"""
@@ -162,7 +163,7 @@ FROM ({_TWO_SERIES_SQL}) GROUP BY series
 
 def summer_winter_ttest(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:
     """Welch's t-test of summer against winter daily values, for traffic and for NO2."""
-    tagged = _two_series(spark, data_dir).withColumn("season", season("day"))
+    tagged = daily_series(spark, data_dir).withColumn("season", season("day"))
     t = stats.welch_ttest(tagged, "season", "value", "summer", "winter", by=["series"], alpha=alpha)
     return t.select(
         "series",

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stadtlab.functions import first_word_label
 from stadtlab.operators import fleet as ops
 from stadtlab.operators.timeseries import forward_mean, rolling_mean_partial
 from stadtlab.operators.traffic import yoy_change
-from stadtlab.sources.sinks import output_path, write_partitioned
+from stadtlab.sources.sinks import output_path, read_written, write_partitioned
 from stadtlab.sources.tables import read_table
 
 FORECAST_UNTIL = 2030
@@ -165,6 +166,18 @@ def fuel_share_forecast(spark: SparkSession, data_dir: str, until: int = FORECAS
     )
 
 
+def fuel_share_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart lines of each region's new-registration shares, labelled by fuel: actual values and the forecast."""
+
+    def line(kind: str) -> Column:
+        return F.concat_ws(" ", first_word_label("fuel"), F.lit(kind)).alias("label")
+
+    new_rows = ops.with_fuel_kind(_indicators(spark, data_dir)).where("kind = 'new'")
+    actual = new_rows.select("BFS_NR", line("Actual"), F.col("INDIKATOR_JAHR").alias("year"), F.col("INDIKATOR_VALUE").alias("share"))
+    forecast = fuel_share_forecast(spark, data_dir)
+    return actual.union(forecast.select("BFS_NR", line("Predicted"), "year", F.col("forecast").alias("share")))
+
+
 def fleet_total_forecast(spark: SparkSession, data_dir: str, until: int = FORECAST_UNTIL) -> DataFrame:
     """Each region's car count forecast to ``until`` with its quadratic, unclipped, and a three-year
     forward mean for charts."""
@@ -186,9 +199,9 @@ def write_fleet_table(indicators: DataFrame, output: str | None = None) -> DataF
     """Write the fleet table of the stacked indicator files; returns the written table."""
     spark = indicators.sparkSession
     path = output_path(spark, output, "fleet_table")
-    table = ops.build_fleet_table(indicators)
-    write_partitioned(table.withColumn("_year", F.coalesce(F.col("INDIKATOR_JAHR"), F.lit(-1))), path, ["_year"])
-    return spark.read.parquet(path).drop("_year")
+    table = ops.build_fleet_table(indicators).withColumn("_year", F.coalesce(F.col("INDIKATOR_JAHR"), F.lit(-1)))
+    write_partitioned(table, path, ["_year"])
+    return read_written(table, path).drop("_year")
 
 
 def _pair_sql(fuel: str) -> str:
@@ -264,3 +277,10 @@ SELECT BFS_NR, fuel, year, raw_prediction,
        least(greatest(AVG(raw_prediction) OVER (PARTITION BY BFS_NR, fuel ORDER BY year ROWS BETWEEN 1 PRECEDING AND CURRENT ROW), 0), 100) AS forecast
 FROM r
 """
+
+FUEL_SHARE_CHART_SQL = f"""
+WITH a AS (SELECT *, regexp_extract(source_file, '^(benzin|elektro|diesel|hybrid|other)_neu\\.csv$', 1) AS fuel FROM fleet_indicators),
+l AS (SELECT BFS_NR, fuel, 'Actual' AS kind, INDIKATOR_JAHR AS year, INDIKATOR_VALUE AS share FROM a WHERE fuel <> ''
+      UNION ALL SELECT BFS_NR, fuel, 'Predicted', year, forecast FROM ({FUEL_SHARE_FORECAST_SQL}))
+SELECT BFS_NR, upper(fuel[1]) || fuel[2:] || ' ' || kind AS label, year, share FROM l
+"""

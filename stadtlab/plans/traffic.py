@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stadtlab.operators import traffic as ops
 from stadtlab.plans.common import parsed_traffic
 from stadtlab.plans.sqlparts import PARSED_TRAFFIC_SQL
-from stadtlab.sources.sinks import output_path, upsert_latest
+from stadtlab.sources.sinks import output_path, read_written, upsert_latest
 from stadtlab.sources.tables import read_table
 
 
@@ -53,7 +53,7 @@ def traffic_latest_readings(spark: SparkSession, data_dir: str, table_path: str
     latest = ops.latest_readings(parsed_traffic(spark, data_dir)).withColumn("month", F.trunc(F.to_date("hour"), "month"))
     path = output_path(spark, table_path, "traffic_latest_readings")
     upsert_latest(spark, latest, path, ["MSID", "hour"], ["LieferDat", "AnzFahrzeuge", "AnzFahrzeugeStatus", "versions"], "month")
-    return spark.read.parquet(path).select("MSID", "hour", "ZSID", "feed", "LieferDat", "AnzFahrzeuge", "AnzFahrzeugeStatus", "versions")
+    return read_written(latest, path).select("MSID", "hour", "ZSID", "feed", "LieferDat", "AnzFahrzeuge", "AnzFahrzeugeStatus", "versions")
 
 
 TRAFFIC_LATEST_READINGS_SQL = f"""

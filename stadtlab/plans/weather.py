@@ -17,7 +17,7 @@ from stadtlab.operators.cleaning import (
 )
 from stadtlab.plans.common import as_date, cleaned_weather, month_bounds, within
 from stadtlab.plans.sqlparts import CLEAN_WEATHER_SQL
-from stadtlab.sources.sinks import append_jdbc, local_warehouse_url, output_path, write_partitioned
+from stadtlab.sources.sinks import append_jdbc, local_warehouse_url, output_path, read_written, write_partitioned
 from stadtlab.sources.tables import read_table
 
 WIDE_PARAMETERS = ("T", "Hr", "WVv", "RainDur", "p")
@@ -41,7 +41,7 @@ def weather_ingest(
     clean = cleaned_weather(spark, data_dir, min_year)
     path = output_path(spark, output, "weather_clean")
     write_partitioned(clean, path, ["year"])
-    written = spark.read.parquet(path).select(*WEATHER_COLUMNS)
+    written = read_written(clean, path).select(*WEATHER_COLUMNS)
     append_jdbc(written, warehouse_url or local_warehouse_url(spark), warehouse_table, warehouse_properties)
     return written
 
@@ -71,7 +71,7 @@ def weather_value_rejects(spark: SparkSession, data_dir: str, min_year: int = WE
     rejected = chosen.withColumn("reason", weather_value_reason("Wert")).filter(F.col("reason").isNotNull())
     path = output_path(spark, quarantine, "weather_rejects")
     write_partitioned(rejected, path, ["year"])
-    stored = spark.read.parquet(path)
+    stored = read_written(rejected, path)
     return stored.groupBy("source_file", "Standort", "Parameter", "reason").agg(F.count(F.lit(1)).alias("rows"))
 
 

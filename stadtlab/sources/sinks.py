@@ -45,6 +45,11 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], f
     writer.save(path)
 
 
+def read_written(rows: DataFrame, path: str) -> DataFrame:
+    """The table at ``path`` with the columns of ``rows``; without any file it has no rows."""
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def best_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple (NULL lowest), an aggregate with
     map-side partial results, so repeated keys never gather in one task."""
@@ -67,7 +72,7 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, path: str, keys: Sequ
     if not path_exists(spark, path):
         write_partitioned(best_per_key(updates, keys, order), path, [partition_col])
         return
-    existing = spark.read.parquet(path)
+    existing = read_written(updates, path)
     touched = updates.select(partition_col).distinct()
     current = existing.join(touched, partition_col, "left_semi")
     merged = best_per_key(current.unionByName(updates.select(*existing.columns)), keys, order)

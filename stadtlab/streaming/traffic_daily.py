@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stadtlab.functions import parse_hour_stamp
-from stadtlab.sources.sinks import best_per_key, output_path, path_exists, upsert_latest, write_partitioned
+from stadtlab.sources.sinks import best_per_key, output_path, path_exists, read_written, upsert_latest, write_partitioned
 from stadtlab.sources.tables import read_landing_stream, read_table, read_table_stream
 from stadtlab.streaming.runner import run_until_caught_up, start_continuous, write_batch_side_output
 
@@ -42,7 +42,7 @@ def _handle(spark: SparkSession, state_dir: str):
         try:
             upsert_latest(spark, best, latest_path, ["MSID", "hour"], ORDER, "month")
             touched = best.select("month").distinct()
-            latest = spark.read.parquet(latest_path).join(touched, "month", "left_semi")
+            latest = read_written(best, latest_path).join(touched, "month", "left_semi")
             daily = latest.groupBy("MSID", F.to_date("hour").alias("day"), "month").agg(
                 F.sum("AnzFahrzeuge").alias("vehicles"), F.count(F.lit(1)).alias("hours")
             )
@@ -68,10 +68,8 @@ def traffic_stream_daily_totals(
         stream = read_table_stream(spark, data_dir, "traffic_counts", max_files_per_trigger)
     state = output_path(spark, state_dir, "traffic_stream_state")
     run_until_caught_up(stream, _handle(spark, state), checkpoint or f"{state}/_checkpoint", "traffic_daily")
-    daily = f"{state}/daily"
-    if not path_exists(spark, daily):
-        return spark.createDataFrame([], "MSID string, day date, vehicles double, hours bigint")
-    return spark.read.parquet(daily).select("MSID", "day", "vehicles", "hours")
+    daily, none = f"{state}/daily", spark.createDataFrame([], "MSID string, day date, vehicles double, hours bigint")
+    return read_written(none, daily) if path_exists(spark, daily) else none
 
 
 def unparsable_counts(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stadtlab.operators.cleaning import WEATHER_MIN_YEAR, clean_weather
-from stadtlab.sources.sinks import best_per_key, output_path, path_exists, upsert_latest
+from stadtlab.sources.sinks import best_per_key, output_path, path_exists, read_written, upsert_latest
 from stadtlab.sources.tables import read_landing_stream, read_table, read_table_stream
 from stadtlab.streaming.runner import run_until_caught_up
 
@@ -48,6 +48,5 @@ def weather_stream_latest_values(
             best.unpersist()
 
     run_until_caught_up(stream, handle, checkpoint or f"{state}/_checkpoint", "weather_latest")
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], "Standort string, Parameter string, Datum timestamp_ntz, Wert double, Einheit string")
-    return spark.read.parquet(table).select("Standort", "Parameter", "Datum", "Wert", "Einheit")
+    none = spark.createDataFrame([], "Standort string, Parameter string, Datum timestamp_ntz, Wert double, Einheit string")
+    return read_written(none, table) if path_exists(spark, table) else none
