@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,43 +24,66 @@ def pearson(y: Column | str, x: Column | str) -> tuple[Column, Column]:
     return r, n
 
 
-def correlation_matrix(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+class Moments(NamedTuple):
+    """For each pair (i, j) of columns, over the rows where both have a value: their number, the mean
+    and the squared deviations of column i, and the product of both columns' deviations."""
+
+    n: np.ndarray
+    mean: np.ndarray
+    squares: np.ndarray
+    products: np.ndarray
+
+    @classmethod
+    def of(cls, values: np.ndarray, present: np.ndarray) -> Moments:
+        """Masked cross-products of a whole batch; absent values are 0."""
+        has = present.astype(float)
+        centre = values.sum(0) / np.maximum(has.sum(0), 1)
+        off = np.where(present, values - centre, 0.0)
+        n, sums = has.T @ has, off.T @ has
+        safe = np.maximum(n, 1)
+        return cls(n, centre[:, None] + sums / safe, (off * off).T @ has - sums * sums / safe, off.T @ off - sums * sums.T / safe)
+
+    def __add__(self, other: Moments) -> Moments:
+        n = self.n + other.n
+        safe = np.maximum(n, 1)
+        apart = np.where((self.n > 0) & (other.n > 0), other.mean - self.mean, 0.0)
+        weight = self.n * other.n / safe
+        mean = (self.n * self.mean + other.n * other.mean) / safe
+        return Moments(n, mean, self.squares + other.squares + weight * apart * apart, self.products + other.products + weight * apart * apart.T)
+
+
+def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pairwise-complete Pearson correlation of every ordered pair of columns, as (x, y, r, n) rows.
 
-    Each row emits one (pair id, vx, vy) entry per unordered pair; entries with a missing side are
-    dropped, and one ``groupBy(by, pair)`` with four moment aggregates follows, combined map-side,
-    so the shuffle carries a few rows per pair and partition whatever the input size. Integer
-    pair ids keep the grouping cheap. Each aggregated pair then yields both orientations in the
-    same pass, and r(x, x) is exactly 1 when defined.
+    Each task reduces its rows to one set of moments, by matrix products over whole batches, so only
+    a few numbers per task are shuffled whatever the input size. r is NULL for fewer than two rows or
+    a constant side, and exactly 1 for a column with itself.
     """
-    pairs = [(cx, cy) for i, cx in enumerate(cols) for cy in cols[i:]]
-    entries = [
-        F.struct(F.lit(k).alias("pair"), F.col(cx).cast("double").alias("vx"), F.col(cy).cast("double").alias("vy"))
-        for k, (cx, cy) in enumerate(pairs)
-    ]
-    long = df.select(*by, F.inline(F.array(*entries))).filter(F.col("vx").isNotNull() & F.col("vy").isNotNull())
-    r, n = pearson("vy", "vx")
-    diag = F.when((n >= 2) & (F.var_pop("vx") > 0), F.lit(1.0))
-    agg = long.groupBy(*by, "pair").agg(n.alias("n"), r.alias("_r"), diag.alias("_d"))
-    xs = F.array(*[F.lit(cx) for cx, _ in pairs])
-    ys = F.array(*[F.lit(cy) for _, cy in pairs])
-    named = agg.select(*by, xs[F.col("pair")].alias("x"), ys[F.col("pair")].alias("y"), "n", "_r", "_d")
-    r_final = F.when(F.col("x") == F.col("y"), F.col("_d")).otherwise(F.col("_r"))
-    both = F.when(
-        F.col("x") == F.col("y"), F.array(F.struct(F.col("x").alias("x"), F.col("y").alias("y"), r_final.alias("r"), F.col("n").alias("n")))
-    ).otherwise(
-        F.array(
-            F.struct(F.col("x").alias("x"), F.col("y").alias("y"), r_final.alias("r"), F.col("n").alias("n")),
-            F.struct(F.col("y").alias("x"), F.col("x").alias("y"), r_final.alias("r"), F.col("n").alias("n")),
-        )
-    )
-    found = named.select(*by, F.inline(both)).withColumn("n", F.col("n").cast("bigint"))
-    # Pairs with no complete row still get a row (n = 0, r NULL).
-    names = F.array(*[F.lit(c) for c in cols])
-    keys = df.select(*by).distinct() if by else df.sparkSession.range(1).select()
-    grid = keys.select(*by, F.explode(names).alias("x")).select(*by, "x", F.explode(names).alias("y"))
-    out = grid.join(found, [*by, "x", "y"], "left")
-    return out.select(*by, "x", "y", "r", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
+    names = list(cols)
+
+    def reduce_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = Moments(*np.zeros((4, len(names), len(names))))
+        for batch in batches:
+            if len(batch):
+                present = np.column_stack([np.asarray(c.is_valid()) for c in batch.columns])
+                total += Moments.of(np.column_stack([np.asarray(c.fill_null(0.0)) for c in batch.columns]), present)
+        yield pa.RecordBatch.from_arrays([pa.array([x.ravel()]) for x in total], Moments._fields)
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # One row for each task of the first step.
+        total = Moments(*np.zeros((4, len(names), len(names))))
+        for batch in batches:
+            for row in zip(*(batch[x].to_pylist() for x in Moments._fields), strict=True):
+                total += Moments(*(np.array(x).reshape(len(names), -1) for x in row))
+        varies = (total.n >= 2) & (total.squares > 1e-24 * total.n * total.mean**2)
+        defined = varies & varies.T
+        r = total.products / np.sqrt(np.where(defined, total.squares * total.squares.T, 1.0))
+        np.fill_diagonal(r, 1.0)
+        columns = [pa.array(np.repeat(names, len(names))), pa.array(names * len(names)), pa.array(r.ravel(), mask=~defined.ravel()), pa.array(total.n.ravel().astype(np.int64))]
+        yield pa.RecordBatch.from_arrays(columns, ["x", "y", "r", "n"])
+
+    parts = df.select(*[F.col(c).cast("double") for c in names]).mapInArrow(reduce_rows, ", ".join(f"{x} array<double>" for x in Moments._fields))
+    return parts.repartition(1).mapInArrow(combine, "x string, y string, r double, n bigint")
 
 
 def describe(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:

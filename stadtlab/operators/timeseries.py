@@ -7,16 +7,19 @@ and day or hour), whose length is bounded by the calendar rather than by the fac
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 Z95 = 1.959964
 Z99 = 2.575829
+#: Lags of a series that one task evaluates at once.
+LAG_BLOCK = 1024
 
 
 def _w(by: Sequence[str], t: str):
@@ -111,29 +114,28 @@ def autocorrelation(df: DataFrame, by: Sequence[str], t: str, y: str, max_lag: i
 def autocorrelation_all_lags(df: DataFrame, by: Sequence[str], t: str, y: str) -> DataFrame:
     """r(h) for every lag 1..n-1 of each series (and 0 at lag n), as :func:`autocorrelation`.
 
-    All lags of a series cost O(n^2) pairs; here each series (bounded by its calendar length) is
-    one group of a grouped-map task that evaluates the lag products with NumPy's correlation
-    kernel, instead of materialising every pair of days.
+    All lags of a series cost O(n^2) products. The lags are dealt out in blocks of ``LAG_BLOCK``, each
+    with a copy of the series, so a long series is the work of many tasks.
     """
-    key_fields = [f for f in df.schema.fields if f.name in by]
+    key_fields = [df.schema[k] for k in by]
     schema = T.StructType(key_fields + [T.StructField("lag", T.IntegerType()), T.StructField("acf", T.DoubleType()), T.StructField("n", T.LongType())])
 
-    def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(t)
-        v = pdf[y].to_numpy(dtype="float64")
-        n = len(v)
-        d = v - v.mean()
-        ss = float(np.dot(d, d))
-        full = np.correlate(d, d, mode="full")[n:] if n > 1 else np.zeros(0)
-        lags = np.arange(1, n + 1)
-        acf = np.append(full, 0.0) / ss if ss > 0 else np.full(n, np.nan)
-        out = pd.DataFrame({"lag": lags.astype("int32"), "acf": acf, "n": np.full(n, n, dtype="int64")})
-        for k in by:
-            out.insert(0, k, pdf[k].iloc[0])
-        out["acf"] = out["acf"].astype("float64")
-        return out[[f.name for f in key_fields] + ["lag", "acf", "n"]].where(pd.notna(out), None)
-
-    return df.select(*by, t, y).groupBy(*by).applyInPandas(per_series, schema)
+    def lag_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, first in enumerate(batch["_first"].to_pylist()):
+                d = np.asarray(batch["_series"][i].values)
+                d = d - d.mean()
+                n, total = len(d), float(d @ d)
+                lags = np.arange(first, min(first + LAG_BLOCK, n + 1))
+                acf = np.array([d[: n - h] @ d[h:] for h in lags.tolist()]) / (total or 1.0)
+                keys = [pa.repeat(batch[k][i], len(lags)) for k in by]
+                rest = [pa.array(lags, pa.int32()), pa.array(acf, mask=np.full(len(lags), total == 0)), pa.array(np.full(len(lags), n))]
+                yield pa.RecordBatch.from_arrays([*keys, *rest], schema.names)
+
+    ordered = F.transform(F.sort_array(F.collect_list(F.struct(F.col(t).alias("t"), F.col(y).cast("double").alias("y")))), lambda x: x["y"])
+    series = df.groupBy(*by).agg(ordered.alias("_series"))
+    blocks = series.select("*", F.explode(F.sequence(F.lit(1), F.size("_series"), F.lit(LAG_BLOCK))).alias("_first"))
+    return blocks.repartition(*by, "_first").mapInArrow(lag_products, schema)
 
 
 def bartlett_band(acf: DataFrame, by: Sequence[str] = (), z: float = Z95) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stadtlab.functions import parse_hour_stamp
+from stadtlab.operators.quality import row_fingerprint
 
 
 def timestamp_check(raw: DataFrame) -> DataFrame:
@@ -26,14 +27,12 @@ def timestamp_check(raw: DataFrame) -> DataFrame:
 def site_completeness(parsed: DataFrame) -> DataFrame:
     """Per site and year: readings, distinct hours, status counts, missing values and exact repeats.
 
-    Rows are shuffled once by site; the three aggregation levels (distinct rows with their
-    multiplicity, then site-hour, then site-year) all reuse that partitioning, so no further
-    exchange is planned. A site's rows are bounded by its hours, so the shuffle has no hot key.
-    NULL equals NULL in the grouping, as exact-repeat counting needs.
+    Repeats are found by fingerprints of whole rows, so texts such as station names are not
+    shuffled. Every level (distinct rows, site and hour, site and year) combines before its shuffle.
     """
     cols = [c for c in parsed.columns if c not in ("ts", "day")]
-    by_site = parsed.repartition("MSID")
-    distinct = by_site.groupBy("MSID", *[c for c in cols if c != "MSID"], "ts").agg(F.count(F.lit(1)).alias("_n"))
+    slim = parsed.select("MSID", "ts", "AnzFahrzeugeStatus", F.col("AnzFahrzeuge").isNull().alias("_empty"), row_fingerprint(cols).alias("_row"))
+    distinct = slim.groupBy(*slim.columns).agg(F.count(F.lit(1)).alias("_n"))
     status = F.col("AnzFahrzeugeStatus")
 
     def weighted(cond: Column) -> Column:
@@ -45,7 +44,7 @@ def site_completeness(parsed: DataFrame) -> DataFrame:
         weighted(status == "Gemessen").alias("measured"),
         weighted(status == "Imputiert").alias("imputed"),
         weighted(status == "Korrigiert").alias("corrected"),
-        weighted(F.col("AnzFahrzeuge").isNull()).alias("missing"),
+        weighted(F.col("_empty")).alias("missing"),
     )
     out = hourly.groupBy("MSID", "year").agg(
         F.sum("readings").alias("readings"),

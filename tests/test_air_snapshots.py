@@ -3,6 +3,9 @@
 import datetime as dt
 import json
 
+import pytest
+from pyspark.sql import functions as F
+
 from stadtlab.operators.air_documents import check_documents, flatten_documents, validate_json
 from stadtlab.operators.cleaning import AIR_MEASURES, AIR_META
 from stadtlab.plans import air
@@ -45,6 +48,24 @@ def test_refresh_keeps_the_newest_snapshot(spark, tmp_dir):
         assert rows(table) == [("007", 0, 9.0), ("007", 1, 9.0), ("c", 0, 1.0)]
 
 
+def test_a_refresh_that_stops_while_writing_loses_no_row(spark, tmp_dir, monkeypatch):
+    spark.createDataFrame([landed("a", 1, document(2, 1.0))], SCHEMA).write.parquet(f"{tmp_dir}/aq_documents.parquet")
+    before = rows(air.air_month_refresh(spark, tmp_dir, as_of="2024-12-31", table=f"{tmp_dir}/table"))
+    write = air.write_partitioned
+
+    def stopped(df, *args):
+        write(df.withColumn("pm10", F.raise_error(F.lit("stopped for the test")).cast("double")), *args)
+
+    monkeypatch.setattr(air, "write_partitioned", stopped)
+    newer = spark.createDataFrame([landed("a", 2, document(5, 2.0))], SCHEMA)
+    with pytest.raises(Exception, match="stopped for the test"):
+        air.refresh_month(spark, newer, f"{tmp_dir}/table", dt.date(2024, 12, 1))
+    assert rows(spark.read.parquet(f"{tmp_dir}/table")) == before != []
+    monkeypatch.undo()
+    air.refresh_month(spark, newer, f"{tmp_dir}/table", dt.date(2024, 12, 1))
+    assert len(rows(spark.read.parquet(f"{tmp_dir}/table"))) == 5
+
+
 def test_stream_never_returns_to_an_older_snapshot(spark, tmp_dir):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_dir}/aq_documents.parquet")
     batches = [[landed("007", 9, document(2, 9.0)), landed("b", 3, document(1, 3.0))], [landed("b", 4, document(0, 4.0))], [landed("007", 5, document(3, 5.0))]]

@@ -66,3 +66,20 @@ def test_standardize_example(spark):
     rows = sorted(standardize(df, ["a", "b"]).collect())
     assert [round(r.z_a, 6) for r in rows] == [-1.224745, 0.0, 1.224745]
     assert [r.z_b for r in rows] == [0.0, 0.0, 0.0]
+
+
+def test_correlations_match_numpy_over_many_batches(spark):
+    import numpy as np
+
+    draw = np.random.default_rng(2)
+    values = draw.normal(1e5, 3, (3000, 4)) * [1, 1e-3, 5, 1]
+    values[:, 2] += 4 * values[:, 0]
+    missing = draw.random(values.shape) < [0, 0.3, 0.5, 1]
+    rows = [tuple(None if gone else float(x) for x, gone in zip(*row, strict=True)) for row in zip(values, missing, strict=True)]
+    got = {(r.x, r.y): (r.r, r.n) for r in stats.correlation_matrix(spark.createDataFrame(rows, "a double, b double, c double, d double").repartition(6), list("abcd")).collect()}
+    assert len(got) == 16
+    for i, x in enumerate("abcd"):
+        for j, y in enumerate("abcd"):
+            both = ~missing[:, i] & ~missing[:, j]
+            assert got[x, y][1] == both.sum()
+            assert got[x, y][0] == (pytest.approx(np.corrcoef(values[both, i], values[both, j])[0, 1], abs=1e-9) if "d" not in (x, y) else None)

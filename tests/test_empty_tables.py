@@ -12,7 +12,6 @@ from stadtlab.streaming.weather_latest import weather_stream_latest_values
 
 JOBS = [
     traffic.traffic_latest_readings,
-    weather.weather_ingest,
     weather.weather_value_rejects,
     ingest.traffic_ingest,
     air.air_documents_ingest,

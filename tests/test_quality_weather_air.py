@@ -4,6 +4,7 @@ import os
 import pytest
 
 from stadtlab.operators.cleaning import AIR_MEASURES
+from stadtlab.operators.quality import duplicate_count
 from stadtlab.plans import air, quality, weather
 from tests.compare import check, duck
 
@@ -148,3 +149,9 @@ def test_document_validation_matches_python_json(spark, data_root, scale):
                 assert json.loads(r.normalized) == value and r.error is None
             else:
                 assert r.normalized is None and r.error
+
+
+def test_repeats_tell_null_from_empty_text_and_cells_from_each_other(spark):
+    rows = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("a", None), ("ab", "c"), ("a", "bc"), (None, None), (None, None)]
+    got = duplicate_count("t", spark.createDataFrame(rows, "x string, y string")).collect()
+    assert [tuple(r) for r in got] == [("t", 9, 7, 2)]
