@@ -26,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from stadtlab.llm.tables import in_place, saved, shuffle_partitions
@@ -41,9 +42,8 @@ PACK = 400_000
 MANY = 1000
 #: A phrase or string: document, version of its text, first byte, end, and the key to fetch it for or 0 to cut it.
 MARK = np.dtype([("place", "<i8"), ("version", "<u4"), ("first", "<u4"), ("end", "<u4"), ("key", "<i8")])
-SENT = "home int, marks binary"
-SPANS = ("first", "end", "key")
-BY_DOCUMENT = "home int, place long, version long, " + ", ".join(f"{x} array<long>" for x in SPANS)
+SENT = "home long, marks binary"
+FETCHED = pa.schema([("key", pa.int64()), ("home", pa.int64()), ("place", pa.int64()), ("version", pa.int64()), ("start", pa.int64()), ("phrase", pa.binary())])
 
 
 def string_hashes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -85,6 +85,16 @@ def phrases(text: Text) -> tuple[np.ndarray, ...]:
     return doc, first - text.offsets[doc], last - text.offsets[doc], mixed(grams[trigger[first]]), content, versions(text, sums)
 
 
+def by_byte(x: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on; the many zeros of small numbers then compress well."""
+    return x.view(np.uint8).reshape(len(x), -1).T.tobytes()
+
+
+def from_bytes(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
 def pack(parts: int):
     """Send phrases on in one binary block for each pair of a home and a task that owns triggers."""
 
@@ -100,9 +110,9 @@ def pack(parts: int):
         new[ends[used]] = True
         rows = []
         for k, x in enumerate(columns):
-            rows.append([x[a:b][new[a:b]].tobytes() if k < 2 else x[a:b].tobytes() for a, b in zip(ends[used], ends[used + 1], strict=True)])
-        rows.append([np.diff(np.append(np.flatnonzero(new[a:b]), b - a)).astype(np.uint32).tobytes() for a, b in zip(ends[used], ends[used + 1], strict=True)])
-        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array([home] * len(used), pa.int32()), *(pa.array(x, pa.binary()) for x in rows)], ["owner", "home", *"abcdefg"])
+            rows.append([by_byte(x[a:b][new[a:b]]) if k < 2 else by_byte(x[a:b]) for a, b in zip(ends[used], ends[used + 1], strict=True)])
+        rows.append([by_byte(np.diff(np.append(np.flatnonzero(new[a:b]), b - a)).astype(np.uint32)) for a, b in zip(ends[used], ends[used + 1], strict=True)])
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array([home] * len(used), pa.int64()), *(pa.array(x, pa.binary()) for x in rows)], ["owner", "home", *"abcdefg"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, held, last = [], 0, None
@@ -137,39 +147,22 @@ def sent_home(home: np.ndarray, place: np.ndarray, version: np.ndarray, first: n
         marks[name] = x[order]
     homes, starts = np.unique(home[order], return_index=True)
     blocks = [marks[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(marks)], strict=True)]
-    return pa.RecordBatch.from_arrays([pa.array(homes, pa.int32()), pa.array(blocks, pa.binary())], ["home", "marks"])
-
+    return pa.RecordBatch.from_arrays([pa.array(homes, pa.int64()), pa.array(blocks, pa.binary())], ["home", "marks"])
 
-def by_document(cut: bool):
-    """Gather the marks of each home by document: strings to cut, joined where they touch, or phrases to fetch."""
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[int, list[np.ndarray]] = {}
-        for batch in batches:
-            for home, data in zip(batch["home"].to_pylist(), batch["marks"], strict=True):
-                marks = np.frombuffer(data.as_buffer(), MARK)
-                found.setdefault(home, []).append(marks[(marks["key"] == 0) == cut])
-        for home, blocks in found.items():
-            marks = np.concatenate(blocks)
-            marks = marks[np.lexsort((marks["first"], marks["version"], marks["place"]))]
-            if not len(marks):
-                continue
-            other = np.append(True, (marks["place"][1:] != marks["place"][:-1]) | (marks["version"][1:] != marks["version"][:-1]))
-            first, end = marks["first"].astype(np.int64), marks["end"].astype(np.int64)
-            if cut:
-                # The furthest end so far in each document tells where a gap begins.
-                shift = np.cumsum(other) << 33
-                reach = np.maximum.accumulate(end + shift) - shift
-                start = other | np.append(True, first[1:] > reach[:-1])
-                first, end = first[start], reach[np.append(np.flatnonzero(start)[1:], len(marks)) - 1]
-                marks, other = marks[start], other[start]
-            new = np.flatnonzero(other)
-            ends = pa.array(np.append(new, len(marks)).astype(np.int32))
-            columns = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (first, end, marks["key"].copy())]
-            heads = [pa.array(np.full(len(new), home, np.int32)), pa.array(marks["place"][new]), pa.array(marks["version"][new].astype(np.int64))]
-            yield pa.RecordBatch.from_arrays([*heads, *columns], ["home", "place", "version", *SPANS])
-
-    return gather
+def marks_by_text(texts_here: pa.Table, sent: pa.Table, cut: bool) -> Iterator[tuple[int, np.ndarray, int, np.ndarray]]:
+    """(row, bytes, version, marks in order) of each text of a home: what to cut or what to fetch."""
+    marks = np.concatenate([np.frombuffer(x.as_buffer(), MARK) for x in sent["marks"]] or [np.empty(0, MARK)])
+    marks = marks[(marks["key"] == 0) == cut]
+    marks = marks[np.lexsort((marks["first"], marks["place"]))]
+    places = texts_here["_place"].to_numpy()
+    low, high = (np.searchsorted(marks["place"], places, side) for side in ("left", "right"))
+    for text in texts(texts_here["text"]):
+        end = text.first + len(text.offsets) - 1
+        version = versions(text, rolling(text.data)) if (low[text.first : end] < high[text.first : end]).any() else np.zeros(end - text.first, np.int64)
+        for i, row in enumerate(range(text.first, end)):
+            own = marks[low[row] : high[row]]
+            yield row, text.data[text.offsets[i] : text.offsets[i + 1]], int(version[i]), own[own["version"] == version[i]]
 
 
 def compare_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,10 +170,10 @@ def compare_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     parts: list[list[np.ndarray]] = []
     for batch in batches:
         for owner, home, docs, version, first, run, trigger, content, counts in zip(*(batch[i].to_pylist() for i in range(9)), strict=True):
-            n = np.frombuffer(counts, np.uint32)
-            key = (np.uint64(owner) << np.uint64(32)) | np.frombuffer(trigger, np.uint32).astype(np.uint64)
-            homes = np.full(len(key), home, np.int32)
-            parts.append([homes, np.repeat(np.frombuffer(docs, np.int64), n), np.repeat(np.frombuffer(version, np.uint32), n), np.frombuffer(first, np.uint32), np.frombuffer(run, np.uint8), key, np.frombuffer(content, np.uint64)])
+            n = from_bytes(counts, np.uint32)
+            key = (np.uint64(owner) << np.uint64(32)) | from_bytes(trigger, np.uint32).astype(np.uint64)
+            documents = [np.repeat(from_bytes(docs, np.int64), n), np.repeat(from_bytes(version, np.uint32), n)]
+            parts.append([np.full(len(key), home, np.int64), *documents, from_bytes(first, np.uint32), from_bytes(run, np.uint8), key, from_bytes(content, np.uint64)])
     if not parts:
         return
     columns = [np.concatenate(x) for x in zip(*parts, strict=True)]
@@ -206,28 +199,19 @@ def compare_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield sent_home(*(x[keep] for x in (home, place, version, first, first.astype(np.int64) + run + LENGTH, asks)))
 
 
-def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the phrases that may repeat in part."""
-    for batch in batches:
-        rows = []
-        marks, heads = batch["marks"].to_pylist(), list(zip(batch["home"].to_pylist(), batch["place"].to_pylist(), strict=True))
-        for text in texts(batch["text"]):
-            version = versions(text, rolling(text.data))
-            for i in range(len(version)):
-                own = text.data[text.offsets[i] : text.offsets[i + 1]]
-                for mark in marks[text.first + i]:
-                    if mark["version"] != version[i]:
-                        continue
-                    for a, b, key in zip(mark["first"], mark["end"], mark["key"], strict=True):
-                        head = (*heads[text.first + i], mark["version"])
-                        if key & 1:
-                            strings = string_hashes(own[a:b], LENGTH)[0].view(np.int64).tolist()
-                            rows += [(x, *head, a + k, own[a + k : a + k + LENGTH].tobytes()) for k, x in enumerate(strings)]
-                        else:
-                            rows.append((key, *head, a, own[a:b].tobytes()))
-        if rows:
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), kinds, strict=True)], ["key", "home", "place", "version", "start", "phrase"])
+def fetch(texts_here: pa.Table, sent: pa.Table) -> pa.Table:
+    """The bytes of the phrases that may repeat in part, from the texts of one home."""
+    rows = []
+    homes, places = texts_here["_home"].to_pylist(), texts_here["_place"].to_pylist()
+    for row, own, version, marks in marks_by_text(texts_here, sent, False):
+        head = (homes[row], places[row], version)
+        for a, b, key in marks[["first", "end", "key"]].tolist():
+            if key & 1:
+                strings = string_hashes(own[a:b], LENGTH)[0].view(np.int64).tolist()
+                rows += [(x, *head, a + k, own[a + k : a + k + LENGTH].tobytes()) for k, x in enumerate(strings)]
+            else:
+                rows.append((key, *head, a, own[a:b].tobytes()))
+    return pa.table([pa.array([x[k] for x in rows], field.type) for k, field in enumerate(FETCHED)], schema=FETCHED)
 
 
 def compare_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,31 +244,25 @@ def compare_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield sent_home(home[first], place[first], version[first], start[first], start[last] + LENGTH, np.zeros(first.sum(), np.int64))
 
 
-def cut_out(schema_names: list[str], whole_characters: bool):
-    """Remove the marked strings from each text."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            marks, kept, removed, spans, sizes = batch["_marks"].to_pylist(), [], [], [], []
-            for text in texts(batch["text"]):
-                version = versions(text, rolling(text.data)) if any(marks[text.first : text.first + len(text.offsets) - 1]) else None
-                for i in range(len(text.offsets) - 1):
-                    own = text.data[text.offsets[i] : text.offsets[i + 1]]
-                    steps = np.zeros(len(own) + 1, np.int64)
-                    for mark in marks[text.first + i] or ():
-                        if mark["version"] == version[i]:
-                            np.add.at(steps, mark["first"], 1)
-                            np.add.at(steps, mark["end"], -1)
-                    gone = np.cumsum(steps[:-1]) > 0
-                    if whole_characters and gone.any():
-                        lead = np.flatnonzero((own & 0xC0) != 0x80)
-                        gone = np.repeat(np.logical_or.reduceat(gone, lead), np.diff(np.append(lead, len(own))))
-                    kept.append(own[~gone].tobytes())
-                    removed.append(int(gone.sum()))
-                    spans.append(int((gone & ~np.concatenate([[False], gone[:-1]])).sum()))
-                    sizes.append(len(own))
-            added = [pa.array(x, pa.int64()) for x in (sizes, removed, spans)]
-            yield pa.RecordBatch.from_arrays([*(batch[x] for x in schema_names), *added, pa.array(kept, pa.binary())], [*schema_names, "n_bytes", "n_removed", "n_spans", "kept"])
+def cut_out(columns: list[str], whole_characters: bool):
+    """Remove the marked strings from the texts of one home."""
+
+    def run(texts_here: pa.Table, sent: pa.Table) -> pa.Table:
+        kept, removed, spans, sizes = [], [], [], []
+        for _, own, _, marks in marks_by_text(texts_here, sent, True):
+            steps = np.zeros(len(own) + 1, np.int64)
+            np.add.at(steps, marks["first"], 1)
+            np.add.at(steps, marks["end"], -1)
+            gone = np.cumsum(steps[:-1]) > 0
+            if whole_characters and gone.any():
+                lead = np.flatnonzero((own & 0xC0) != 0x80)
+                gone = np.repeat(np.logical_or.reduceat(gone, lead), np.diff(np.append(lead, len(own))))
+            kept.append(own[~gone].tobytes())
+            removed.append(int(gone.sum()))
+            spans.append(int((gone & ~np.concatenate([[False], gone[:-1]])).sum()))
+            sizes.append(len(own))
+        added = [pa.array(x, pa.int64()) for x in (sizes, removed, spans)]
+        return pa.table([*(texts_here[x] for x in columns), *added, pa.array(kept, pa.binary())], [*columns, "n_bytes", "n_removed", "n_spans", "kept"])
 
     return run
 
@@ -302,23 +280,16 @@ def cut_repeats(docs: DataFrame, *columns: str, whole_characters: bool = False)
     kept = in_place(needed, "_home", "texts")
     slim = kept.select(F.col("_place").alias("place"), F.col("_home").alias("home"), "text")
 
-    packed = slim.mapInArrow(pack(parts), "owner int, home int, " + ", ".join(f"{x} binary" for x in "abcdefg"))
+    packed = slim.mapInArrow(pack(parts), "owner int, home long, " + ", ".join(f"{x} binary" for x in "abcdefg"))
     marks = saved(packed.repartitionById(parts, "owner").mapInArrow(compare_phrases, SENT), "phrases")
 
-    def gathered(sent: DataFrame, cut: bool) -> DataFrame:
-        documents = sent.repartition(parts, "home").mapInArrow(by_document(cut), BY_DOCUMENT)
-        return documents.groupBy("home", "place").agg(F.collect_list(F.struct("version", *SPANS)).alias("marks"))
-
-    asked = slim.join(gathered(marks, False), ["home", "place"]).select("home", "place", "text", "marks")
-    fetched = asked.mapInArrow(fetch, "key long, home int, place long, version long, start long, phrase binary")
+    here = kept.groupBy("_home")
+    fetched = here.cogroup(marks.groupBy("home")).applyInArrow(fetch, from_arrow_schema(FETCHED))
     partial = saved(fetched.repartition("key").mapInArrow(compare_strings, SENT), "strings")
 
-    cuts = gathered(marks.union(partial), True).select(F.col("home").alias("_home"), F.col("place").alias("_place"), F.col("marks").alias("_marks"))
-    joined = kept.join(cuts, ["_home", "_place"], "left")
-    names = list(dict.fromkeys([*columns, "text", "_marks"]))
     added = StructType.fromDDL("n_bytes long, n_removed long, n_spans long, kept binary")
     schema = StructType([*docs.select(*columns).schema.fields, *added.fields])
-    return joined.select(*names).mapInArrow(cut_out(list(columns), whole_characters), schema)
+    return here.cogroup(marks.union(partial).groupBy("home")).applyInArrow(cut_out(list(columns), whole_characters), schema)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from stadtlab.session import scratch_path
 
 
+#: Rows that stay together in tables written in place.
+LOT = 4096
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and return the written table.
 
@@ -23,15 +27,17 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
 
 def in_place(df: DataFrame, home: str, name: str) -> DataFrame:
-    """``df`` written as it is partitioned, with a column ``home`` that numbers the partitions.
+    """``df`` written as it is partitioned, with a column ``home`` that numbers lots of ``LOT`` rows.
 
-    The table is bucketed by ``home``, so it can be joined on that column again and again without
+    The table is bucketed by ``home``, so it can be grouped by that column again and again without
     sending its rows anywhere.
     """
     spark = df.sparkSession
     table = f"{name}_{uuid.uuid4().hex}"
     buckets = 2 * shuffle_partitions(spark)
-    df.withColumn(home, F.spark_partition_id()).write.bucketBy(buckets, home).option("path", scratch_path(spark, name)).saveAsTable(table)
+    # These ids count rows within a partition, whose number is in the upper bits.
+    lots = df.withColumn(home, F.floor(F.monotonically_increasing_id() / LOT))
+    lots.write.bucketBy(buckets, home).sortBy(home).option("path", scratch_path(spark, name)).saveAsTable(table)
     written = spark.table(table).select("*")
     # The plan knows the files; only the entry in the catalog goes.
     spark.sql(f"DROP TABLE {table}")
