@@ -114,10 +114,13 @@ def mix_sources(docs: DataFrame, cycle: tuple[float, ...] = CYCLE, most: int = M
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with the words that the mix takes of each, repeats counted."""
     mixed = mix_sources(read_table(spark, data_dir, "documents").select("doc_id", "text", "source"))
-    return mixed.select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
 
 
 def mix_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The mixed corpus: every document that is taken, once for each copy, numbered by ``copy``."""
+    """The mixed corpus: every document that is taken, once for each copy, numbered by ``copy``.
+
+    A column of that name in ``docs`` is replaced.
+    """
     mixed = mix_sources(docs).where("copies > 0")
-    return mixed.select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    return mixed.select(*[c for c in docs.columns if c.lower() != "copy"], F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))

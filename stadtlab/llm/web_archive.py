@@ -207,4 +207,5 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "archive")
     pages = read_table(spark, data_dir, "pages").withColumn("page_id", F.col("page_id").cast("long"))
     shards = write_index(write_archives(pages, folder), folder)
-    return read_records(find_captures(pages, shards, folder), folder).drop("payload")
+    records = read_records(find_captures(pages, shards, folder), folder)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
