@@ -3,6 +3,7 @@
 Texts are lower-cased and reduced to letters and digits. A notice may start and end anywhere, also
 inside a line, and go over many lines. A run can reach similarity s with a template of b bigrams
 only if it shares at least b * s / (2 - s) of them, so most texts are compared with few templates or none.
+A notice that names a version is only reported for that version.
 """
 
 from __future__ import annotations
@@ -19,6 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from stadtlab.sources.tables import read_table
 
 LEAST = 0.8
+#: Words of a notice up to which its version numbers must agree exactly.
+SHORT = 200
+#: Words after a run in which its version may stand.
+AHEAD = 4
 #: Licences by SPDX identifier whose terms are in the folder licence_texts.
 FULL_TEXTS = ("AGPL-3.0", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "GFDL-1.3", "GPL-1.0", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-1.1", "MPL-2.0")
 GNU_HEADER = "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
@@ -52,6 +57,21 @@ def words(text: str) -> list[str]:
     return WORD.findall(text.lower().replace("licence", "license"))
 
 
+def versions(own: list[str]) -> set[tuple[str, ...]]:
+    """Version numbers among words: (2, 1) for 2.1, and (3,) for 3, 3.0 and v3."""
+    found, number = set(), []
+    for word in [*own, ""]:
+        digits = word.removeprefix("v") if not number else word
+        if digits.isdecimal():
+            number.append(digits)
+        elif number:
+            while len(number) > 1 and number[-1] == "0":
+                number.pop()
+            found.add(tuple(number))
+            number = []
+    return found
+
+
 class Templates:
     """Notices indexed by bigram."""
 
@@ -64,6 +84,8 @@ class Templates:
         self.holding = np.stack([np.isin(self.known, own) for own in codes], axis=1)
         self.sizes = self.holding.sum(0)
         self.needed = self.sizes * least / (2 - least) - 1e-9
+        #: Short notices name a version in few words, which similarity alone would overlook.
+        self.versions = [versions(own) if len(own) <= SHORT else set() for own in found]
         #: Bigrams that a run can have, with repeated ones.
         self.reach = [int(len(own) * (2 - least) / least) + 1 for own in codes]
 
@@ -89,7 +111,7 @@ class Templates:
                 common = np.cumsum(new & shared[start : ends[start]])
                 scores = 2 * common / (np.cumsum(new) + self.sizes[t])
                 k = int(scores.argmax())
-                if scores[k] >= self.least:
+                if scores[k] >= self.least and self.versions[t] <= versions(own[start : start + k + 2 + AHEAD]):
                     yield -int(common[k]), -float(scores[k]), self.names[t], int(start), int(start) + k + 1
 
     def find(self, text: str) -> list[tuple[int, str, float]]:

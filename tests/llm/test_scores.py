@@ -116,3 +116,11 @@ def test_whole_licences_are_told_apart():
     for name in FULL_TEXTS:
         text = dict(NOTICES)[name]
         assert templates.find("Some words first.\n" + text.replace("COPYRIGHT HOLDER", "AUTHOR"))[0][:2] == (2, name)
+
+
+def test_notices_of_other_versions_are_not_reported():
+    templates = Templates(NOTICES, LEAST)
+    others = ["Licensed under the Apache License, Version 1.1", "Licensed under CC BY-SA 3.0.", "This work is licensed under the GNU General Public License, version 1.", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1."]
+    assert [templates.find(f"Some words. {x} And more words follow.") for x in others] == [[]] * 4
+    known = {"Licensed under the Apache License, Version 2.0": "Apache-2.0", "Licensed under CC BY-SA 4.0": "CC-BY-SA-4.0", "This work is licensed under the GNU General Public License, version 3": "GPL-3.0", "This work is licensed under the GNU General Public License, v2": "GPL-2.0"}
+    assert [[name for _, name, _ in templates.find(f"Some words. {x}. And more.")] for x in known] == [[x] for x in known.values()]
