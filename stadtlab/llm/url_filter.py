@@ -3,7 +3,8 @@
 Trust starts at hosts with pages that a rule allows and follows links: who is linked to by trusted
 hosts is trusted. Distrust starts at hosts with blocked pages and goes against the links: who links
 to blocked hosts is distrusted. A host and the domain above it count as linked both ways. Pages
-without a rule are blocked where their host has more distrust than trust.
+without a rule are blocked where their host has more distrust than trust. Both spread until they
+reach no further host and no rank changes notably, however long the chains of links are.
 """
 
 from __future__ import annotations
@@ -17,7 +18,10 @@ from stadtlab.llm.tables import saved
 from stadtlab.sources.tables import read_table
 
 DAMPING = 0.85
-ROUNDS = 10
+#: Rounds of spreading between two written tables.
+ROUNDS = 8
+#: Spreading ends when no rank grew by a larger part of itself in that many rounds.
+TOLERANCE = 1e-3
 
 
 class Rule(NamedTuple):
@@ -64,17 +68,31 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Personalised PageRank: ``seeds`` (kind, host, seed) over ``links`` (kind, a, b, share), to (kind, host, rank)."""
-    ranks = seeds.select("kind", "host", F.col("seed").alias("rank"))
-    for _ in range(ROUNDS):
-        moved = links.join(ranks.withColumnRenamed("host", "a"), ["kind", "a"]).select("kind", F.col("b").alias("host"), (F.col("rank") * F.col("share") * DAMPING).alias("rank"))
-        start = seeds.select("kind", "host", (F.col("seed") * (1 - DAMPING)).alias("rank"))
-        ranks = saved(moved.union(start).groupBy("kind", "host").agg(F.sum("rank").alias("rank")), "ranks")
-    return ranks
+    """Personalised PageRank: ``seeds`` (kind, host, seed) over ``links`` (kind, a, b, share), to (kind, host, rank).
+
+    Ranks only grow from round to round, towards their final values.
+    """
+    start = seeds.select("kind", "host", (F.col("seed") * (1 - DAMPING)).alias("rank"))
+    ranks = start.withColumn("settled", F.lit(False))
+    while True:
+        now = ranks.select("kind", "host", "rank")
+        for _ in range(ROUNDS):
+            moved = links.join(now.withColumnRenamed("host", "a"), ["kind", "a"]).select("kind", F.col("b").alias("host"), (F.col("rank") * F.col("share") * DAMPING).alias("rank"))
+            now = moved.union(start).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+        before = ranks.select("kind", "host", F.col("rank").alias("before"))
+        settled = F.coalesce(F.col("rank") - F.col("before") <= F.col("rank") * TOLERANCE, F.lit(False))
+        ranks = saved(now.join(before, ["kind", "host"], "left").select("kind", "host", "rank", settled.alias("settled")), "ranks")
+        if ranks.where("not settled").isEmpty():
+            return ranks.select("kind", "host", "rank")
 
 
 def judge_pages(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``pages`` (url, html, ...) with host, path, rule, verdict, trust and distrust. Hosts reached by neither are allowed."""
+    """``pages`` (url, html, ...) with host, path, rule, verdict, trust and distrust.
+
+    Hosts reached by neither trust nor distrust are allowed, and so are pages without a host: those
+    with a null url or one without ``://``. Null html has no links. Repeated rows all stay and count
+    each; no pages give no rows. Existing columns of the added names are replaced.
+    """
     host, path = host_and_path(F.col("url"))
     judged = pages.withColumns({"host": host, "path": path}).withColumn("_fit", longest_rule(F.col("host"), F.col("path"), rules))
     verdict = F.col("_fit.verdict")

@@ -3,7 +3,7 @@ import hashlib
 import numpy as np
 
 from stadtlab.llm.similar_vectors import filter_finder, vector_groups
-from stadtlab.llm.url_filter import judge_pages
+from stadtlab.llm.url_filter import judge_pages, spread
 from stadtlab.llm.web_archive import find_captures, read_records, url_key, write_archives, write_index
 from stadtlab.session import scratch_path
 from tests.llm.rows import grouped, prose
@@ -42,6 +42,29 @@ def test_rules_and_spread_verdicts(spark):
     }
 
 
+def test_distrust_reaches_the_start_of_a_long_chain(spark):
+    links = [(i, f"http://h{i}.org/", f'<a href="http://h{i + 1}.org/">x</a>') for i in range(30)]
+    pages = [*links, (30, "http://h30.org/", '<a href="http://bad.net/es/">x</a>'), (31, "http://bad.net/es/1", None), (32, "http://h99.org/", None)]
+    pages = spark.createDataFrame([(*row, "old") for row in [*pages, pages[0]]], "page_id long, url string, html string, trust string")
+    got = judge_pages(pages)
+    assert sorted((r["page_id"], r["verdict"]) for r in got.collect()) == sorted([*((i, "block") for i in [0, *range(32)]), (32, "allow")])
+    assert got.columns.count("trust") == 1 and judge_pages(pages.limit(0)).collect() == []
+
+
+def test_ranks_match_the_solved_equations(spark):
+    draw = np.random.default_rng(3)
+    n = 25
+    share = draw.random((n, n)) * (draw.random((n, n)) < 0.12)
+    share /= np.maximum(share.sum(1, keepdims=True), 1e-9)
+    seed = np.where(np.arange(n) < 3, 0.5, 0.0)
+    expected = np.linalg.solve(np.eye(n) - 0.85 * share.T, 0.15 * seed)
+    links = [("trust", str(a), str(b), float(share[a, b])) for a, b in zip(*np.nonzero(share), strict=True)]
+    seeds = spark.createDataFrame([("trust", str(i), 0.5) for i in range(3)], "kind string, host string, seed double")
+    got = {int(r["host"]): r["rank"] for r in spread(spark.createDataFrame(links, "kind string, a string, b string, share double"), seeds).collect()}
+    assert set(got) == set(np.flatnonzero(expected > 1e-12).tolist())
+    assert all(abs(rank - expected[i]) <= 2e-3 * expected[i] for i, rank in got.items())
+
+
 def test_vectors_match_all_pairs(spark):
     draw = np.random.default_rng(2)
     centres = draw.standard_normal((30, 16))
@@ -59,7 +82,7 @@ def test_vectors_match_all_pairs(spark):
 
 def test_similar_vectors_share_filters_at_every_code_size():
     draw = np.random.default_rng(5)
-    for words in (16, 64, 256):
+    for words in (16, 64, 256, 1024, 4096):
         filters, missed = filter_finder(words), 0
         for _ in range(3000):
             x, y = np.linalg.qr(draw.standard_normal((64, 2)))[0].T
