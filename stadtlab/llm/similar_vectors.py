@@ -156,7 +156,8 @@ def vector_groups(vectors: DataFrame) -> DataFrame:
     signed = saved(vectors.mapInArrow(sign, "vec_id long, vector binary"), "vectors")
     known = signed.where("vector is not null and vec_id is not null")
     first = saved(known.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "first")
-    words = int(min(256, max(16, first.count() ** 0.5 / 4)))
+    # As many filters as a sixteenth of the vectors, so that the vectors in one filter do not grow with the table.
+    words = int(max(16, first.count() ** 0.5 / 4))
 
     chosen = vectors.join(first.select("vec_id", "copies").groupBy("vec_id").agg(F.max("copies").alias("copies")), "vec_id").where("label is not null")
     usable_rows = chosen.where(F.size("embedding") > 0).where(~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))).where(F.exists("embedding", lambda x: x != 0))
