@@ -9,6 +9,8 @@
    coordinate minima. The pairs that survive are verified on the whole shingle sets.
 4. Links are joined into groups.
 
+The texts stay where they are first written; what to compare each with is sent to that place.
+
 The tree alone cannot deal out the work: points of unrelated texts lie about equally far apart.
 """
 
@@ -19,10 +21,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stadtlab.llm.tables import linked_groups, saved
+from stadtlab.llm.tables import in_place, linked_groups, saved
 from stadtlab.llm.words import mixed, shingles, texts, words
 from stadtlab.sources.tables import read_table
 
@@ -38,7 +41,7 @@ FACTORS, SHIFTS = _seeds[: 2 * LOTS] | np.uint64(1), _seeds[2 * LOTS :]
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
-    for text in texts(column):
+    for text in texts(column, 1 << 18):
         found, at = shingles(words(text))
         for i in range(len(at) - 1):
             own = np.sort(found[at[i] : at[i + 1]])
@@ -66,24 +69,16 @@ def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys.append(lot_keys(own) if len(own) else np.zeros(0, np.int64))
         ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
         lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*keys, np.zeros(0, np.int64)])))
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(marks, pa.binary()), lists], ["doc_id", "n_shingles", "shingle_set", "keys"])
+        columns = [*(batch[x] for x in ("home", "row", "doc_id")), pa.array(sizes, pa.int64()), pa.array(marks, pa.binary()), lists]
+        yield pa.RecordBatch.from_arrays(columns, ["home", "row", "doc_id", "n_shingles", "shingle_set", "keys"])
 
 
-def spread_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Send each document's shingle set to all blocks in which it is compared."""
-    for batch in batches:
-        places, sets, rows = batch["places"].to_pylist(), [], []
-        marks = batch["shingle_set"].to_pylist()
-        for i, own in enumerate(shingle_sets(batch["text"])):
-            if digest(own) == marks[i]:
-                data = own.tobytes()
-                for place in places[i]:
-                    rows.append((place["block"], place["side"], i))
-                    sets.append(data)
-            if len(rows) >= 2000 or i == batch.num_rows - 1:
-                block, side, row = (pa.array(x) for x in zip(*rows, strict=True)) if rows else (pa.array([], pa.int64()), pa.array([], pa.int32()), pa.array([], pa.int64()))
-                yield pa.RecordBatch.from_arrays([block, side.cast(pa.int32()), batch["doc_id"].take(row), pa.array(sets, pa.binary())], ["block", "side", "doc_id", "hashes"])
-                sets, rows = [], []
+def sets_to_compare(texts_here: pa.Table, sent: pa.Table) -> pa.Table:
+    """The shingle sets of those texts of one home that are compared with others, and where."""
+    at = pc.index_in(texts_here["row"], value_set=sent["row"].combine_chunks())
+    used = texts_here.filter(pc.is_valid(at))
+    sets = pa.array([own.tobytes() for own in shingle_sets(used["text"])], pa.binary())
+    return pa.table([used["doc_id"], sent["places"].take(at.drop_null()), sets], ["doc_id", "places", "hashes"])
 
 
 def candidate_pairs(points: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -191,10 +186,10 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     texts have no shingles and no links. Rows with a null doc_id have a null component_id. Rows that
     repeat a doc_id are versions of one document and share its links. Other columns are not read.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = saved(docs.mapInArrow(signatures, "doc_id long, n_shingles long, shingle_set binary, keys array<long>"), "signatures")
+    kept = in_place(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.monotonically_increasing_id().alias("row")), "home", "texts")
+    signed = saved(kept.mapInArrow(signatures, "home long, row long, doc_id long, n_shingles long, shingle_set binary, keys array<long>"), "signatures")
     first = saved(signed.where("shingle_set is not null and doc_id is not null").groupBy("shingle_set").agg(F.min("doc_id").alias("doc_id")), "first")
-    members = signed.join(first, ["shingle_set", "doc_id"]).dropDuplicates(["shingle_set"]).select("doc_id", "shingle_set", F.explode("keys").alias("lot"))
+    members = signed.join(first, ["shingle_set", "doc_id"]).dropDuplicates(["shingle_set"]).select("home", "row", "shingle_set", F.explode("keys").alias("lot"))
     members = saved(members, "members")
 
     lots = members.groupBy("lot").agg(F.count("*").alias("n"), F.sum(F.xxhash64("shingle_set") % (1 << 40)).alias("x"), F.bit_xor(F.xxhash64(F.lit(1), "shingle_set")).alias("y")).where("n > 1")
@@ -204,9 +199,11 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     low, high = F.least(own, F.col("other")), F.greatest(own, F.col("other"))
     dealt = members.join(lots.select("lot", "n"), "lot").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
     place = F.struct(F.xxhash64("lot", low, high).alias("block"), (own > low).cast("int").alias("side"))
-    places = saved(dealt.groupBy("doc_id", "shingle_set").agg(F.collect_list(place).alias("places")), "places")
+    places = saved(dealt.groupBy("home", "row").agg(F.collect_list(place).alias("places")), "places")
 
-    spread = docs.join(places, "doc_id").mapInArrow(spread_sets, "block long, side int, doc_id long, hashes binary")
+    compared = kept.groupBy("home").cogroup(places.groupBy("home")).applyInArrow(sets_to_compare, "doc_id long, places array<struct<block: long, side: int>>, hashes binary")
+    # Each set leaves Python once, however many blocks it goes to.
+    spread = compared.select("doc_id", "hashes", F.inline("places"))
     found = spread.repartition("block").sortWithinPartitions("block").mapInArrow(links, "a long, b long")
     roots = linked_groups(found)
     groups = first.join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("shingle_set", F.coalesce("root", "doc_id").alias("group"))

@@ -201,17 +201,28 @@ def compare_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def fetch(texts_here: pa.Table, sent: pa.Table) -> pa.Table:
     """The bytes of the phrases that may repeat in part, from the texts of one home."""
-    rows = []
-    homes, places = texts_here["_home"].to_pylist(), texts_here["_place"].to_pylist()
+    home, places = texts_here["_home"][0].as_py(), texts_here["_place"].to_numpy()
+    heads, sizes, data = [np.zeros((0, 4), np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint8)]
     for row, own, version, marks in marks_by_text(texts_here, sent, False):
-        head = (homes[row], places[row], version)
-        for a, b, key in marks[["first", "end", "key"]].tolist():
-            if key & 1:
-                strings = string_hashes(own[a:b], LENGTH)[0].view(np.int64).tolist()
-                rows += [(x, *head, a + k, own[a + k : a + k + LENGTH].tobytes()) for k, x in enumerate(strings)]
-            else:
-                rows.append((key, *head, a, own[a:b].tobytes()))
-    return pa.table([pa.array([x[k] for x in rows], field.type) for k, field in enumerate(FETCHED)], schema=FETCHED)
+        single = (marks["key"] & 1) == 1
+        whole = marks[~single]
+        start, key = whole["first"].astype(np.int64), whole["key"]
+        size = whole["end"] - start
+        data += [own[a : a + n] for a, n in zip(start.tolist(), size.tolist(), strict=True)]
+        if single.any():
+            counts = marks["end"][single].astype(np.int64) - marks["first"][single] - LENGTH + 1
+            shift = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            strings = np.repeat(marks["first"][single].astype(np.int64), counts) + shift
+            data.append(np.lib.stride_tricks.sliding_window_view(own, LENGTH)[strings].ravel())
+            start, key = np.append(start, strings), np.append(key, string_hashes(own, LENGTH)[0].view(np.int64)[strings])
+            size = np.append(size, np.full(len(strings), LENGTH))
+        if len(start):
+            heads.append(np.column_stack([key, np.full(len(start), places[row]), np.full(len(start), version), start]))
+            sizes.append(size)
+    key, place, version, start = (pa.array(x) for x in np.concatenate(heads).T.copy())
+    ends = np.cumsum(np.concatenate([[0], *sizes]))
+    phrases_here = pa.Array.from_buffers(pa.large_binary(), len(key), [None, pa.py_buffer(ends), pa.py_buffer(np.concatenate(data))])
+    return pa.table([key, pa.array(np.full(len(key), home, np.int64)), place, version, start, phrases_here.cast(pa.binary())], schema=FETCHED)
 
 
 def compare_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
