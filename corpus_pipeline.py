@@ -2,6 +2,9 @@
 
 Each stage works on all documents that the one before kept. Stages are written as Parquet tables
 in the shared checkpoint folder, so a lost executor never costs more than the stage at hand.
+
+Null and empty texts are neither toxic nor copies of each other; only the source mix may leave them
+out. Rows that repeat a document are judged alike. Without documents, every stage returns no rows.
 """
 
 from __future__ import annotations
