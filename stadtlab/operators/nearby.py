@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -32,11 +33,12 @@ def with_position(df: DataFrame) -> DataFrame:
     return df.withColumns({"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)})
 
 
-def nearest_places(points: DataFrame, places: DataFrame, name: str) -> DataFrame:
+def nearest_places(points: DataFrame, places: DataFrame, name: str, on: Sequence[str] = ()) -> DataFrame:
     """Each distinct point of ``points`` (latitude, longitude) with the nearest of ``places`` (``name``, latitude, longitude).
 
-    Returns latitude, longitude, ``name`` and distance_km; equal distances go to the smallest name.
-    Coordinates out of range match nothing, and points without a place are left out.
+    Returns latitude, longitude, ``on``, ``name`` and distance_km; equal distances go to the smallest name.
+    Coordinates out of range match nothing, and points without a place are left out. Columns ``on`` of
+    both sides must be equal, for instance the hour, to search among the places open in that hour.
 
     Space is cut into cells. A point is compared with the places of its own cell and of the cells
     around it; a place found within one cell's length is the nearest. Points that find none that near
@@ -44,26 +46,27 @@ def nearest_places(points: DataFrame, places: DataFrame, name: str) -> DataFrame
     far away as each other.
     """
     ensure_checkpoint_dir(points.sparkSession)
-    left = with_position(points.select("latitude", "longitude").where(on_globe()).distinct()).checkpoint()
-    sites = with_position(places.select(name, "latitude", "longitude").where(on_globe())).checkpoint()
-    span = sites.agg(F.count("*").alias("n"), *[(F.max(c) - F.min(c)).alias(c) for c in "xyz"]).first()
+    key = ["latitude", "longitude", *on]
+    left = with_position(points.select(*key).where(on_globe()).distinct()).checkpoint()
+    sites = with_position(places.select(name, *key).where(on_globe())).checkpoint()
+    span = sites.agg(F.countDistinct("latitude", "longitude").alias("n"), *[(F.max(c) - F.min(c)).alias(c) for c in "xyz"]).first()
     if not span["n"]:
-        return left.limit(0).select("latitude", "longitude", F.lit(None).cast(places.schema[name].dataType).alias(name), F.lit(None).cast("double").alias("distance_km"))
+        return left.limit(0).select(*key, F.lit(None).cast(places.schema[name].dataType).alias(name), F.lit(None).cast("double").alias("distance_km"))
     cell = max(LEAST_CELL, max(span["x"], span["y"], span["z"]) / span["n"] ** 0.5)
 
     found = []
     while True:
         cells = [F.floor(F.col(c) / cell) for c in "xyz"]
-        homes = sites.select(F.struct(name, F.col("latitude").alias("lat"), F.col("longitude").alias("lon")).alias("site"), *[c.alias(f"c{i}") for i, c in enumerate(cells)])
+        homes = sites.select(F.struct(name, F.col("latitude").alias("lat"), F.col("longitude").alias("lon")).alias("site"), *on, *[c.alias(f"c{i}") for i, c in enumerate(cells)])
         around = left
         for i, c in enumerate(cells):
             around = around.withColumn(f"c{i}", F.explode(F.array(c - 1, c, c + 1)))
         km = great_circle_km(F.col("latitude"), F.col("longitude"), F.col("site.lat"), F.col("site.lon"))
-        near = around.join(homes, ["c0", "c1", "c2"]).groupBy("latitude", "longitude").agg(F.min(F.struct(km.alias("distance_km"), F.col(f"site.{name}").alias(name))).alias("best"))
+        near = around.join(homes, [*on, "c0", "c1", "c2"]).groupBy(*key).agg(F.min(F.struct(km.alias("distance_km"), F.col(f"site.{name}").alias(name))).alias("best"))
         # An arc is longer than its chord, so within a cell's length it ends in a neighbouring cell.
         near = near.where(F.lit(cell >= 2) | (F.col("best.distance_km") <= cell * EARTH_KM)).checkpoint()
-        found.append(near.select("latitude", "longitude", F.col("best")[name].alias(name), "best.distance_km"))
-        left = left.join(near, ["latitude", "longitude"], "left_anti").checkpoint()
+        found.append(near.select(*key, F.col("best")[name].alias(name), "best.distance_km"))
+        left = left.join(near, key, "left_anti").checkpoint()
         if cell >= 2 or left.isEmpty():
             return reduce(DataFrame.union, found)
         cell *= 4

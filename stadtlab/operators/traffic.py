@@ -162,3 +162,63 @@ def station_count_quantiles(parsed: DataFrame, accuracy: int = 10_000) -> DataFr
 def site_daily_series(parsed: DataFrame) -> DataFrame:
     """Per site and day: vehicles, NULL counted as 0; every row counts."""
     return parsed.groupBy("MSID", "day").agg(F.sum(F.coalesce(F.col("AnzFahrzeuge"), F.lit(0.0))).alias("vehicles"))
+
+
+def on_the_hour(parsed: DataFrame) -> DataFrame:
+    """Rows whose stamp is a full hour."""
+    return parsed.where((F.minute("ts") == 0) & (F.second("ts") == 0))
+
+
+def latest_counts(parsed: DataFrame) -> DataFrame:
+    """Vehicles per site and stamp (MSID, ts, vehicles), of the row that :func:`latest_readings` keeps."""
+    kept = F.max(F.struct(F.col("LieferDat").try_cast("date").alias("delivered"), F.col("AnzFahrzeuge").alias("vehicles")))
+    return parsed.groupBy("MSID", "ts").agg(kept.alias("_k")).select("MSID", "ts", "_k.vehicles")
+
+
+def fill_gaps(parsed: DataFrame, reach: int = 4) -> DataFrame:
+    """All 24 hours of each day on which a site has a reading; missing ones are estimated.
+
+    An estimate is the mean of the site's readings at the same hour and weekday, up to ``reach`` weeks
+    away on either side. Windows hold one hour of one weekday of a site, so their length is bounded by
+    the calendar and a site's hours spread over tasks.
+    """
+    latest = latest_counts(on_the_hour(parsed))
+    by_hour = F.map_from_entries(F.collect_list(F.struct(F.hour("ts"), "vehicles")))
+    days = latest.groupBy("MSID", F.to_date("ts").alias("day")).agg(by_hour.alias("_at"))
+    hours = days.select("MSID", "day", "_at", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("_hour"))
+    number = F.unix_date("day")
+    grid = hours.select("MSID", "day", "_hour", F.col("_at")[F.col("_hour")].alias("_own"), F.pmod(number, F.lit(7)).alias("_weekday"), F.floor(number / 7).alias("_week"))
+
+    # An hour that needs an estimate has no value itself, so the frame may include it.
+    around = Window.partitionBy("MSID", "_hour", "_weekday").orderBy("_week").rangeBetween(-reach, reach)
+    known = grid.withColumns({"_mean": F.avg("_own").over(around), "_n": F.count("_own").over(around)})
+    own, estimated = F.col("_own").isNotNull(), F.col("_own").isNull() & (F.col("_n") > 0)
+    return known.select(
+        "MSID",
+        (F.col("day").cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("_hour"))).alias("hour"),
+        F.coalesce("_own", "_mean").alias("vehicles"),
+        F.when(own, "reading").when(estimated, "estimate").otherwise("none").alias("source"),
+        F.when(estimated, F.col("_n")).otherwise(0).cast("bigint").alias("basis"),
+    )
+
+
+def published_revisions(parsed: DataFrame, closing: int = 31) -> DataFrame:
+    """Per site and month: vehicles as published ``closing`` days after the month's end, and as known now.
+
+    Both views of an hour come from one aggregation, combined before its shuffle. Rows without a real
+    delivery date are left out.
+    """
+    delivered = F.when(F.col("LieferDat").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.col("LieferDat").try_cast("date"))
+    rows = parsed.select("MSID", "ts", F.trunc("day", "month").alias("month"), delivered.alias("delivered"), F.col("AnzFahrzeuge").alias("vehicles"))
+    rows = rows.where(F.col("delivered").isNotNull())
+    row = F.struct("delivered", "vehicles")
+    in_time = F.col("delivered") <= F.date_add(F.last_day("month"), closing)
+    hours = rows.groupBy("MSID", "month", "ts").agg(F.max(F.when(in_time, row)).alias("first"), F.max(row).alias("now"))
+    late = F.col("first").isNull()
+    sums = hours.groupBy("MSID", "month").agg(
+        F.sum("first.vehicles").alias("published_vehicles"),
+        F.sum("now.vehicles").alias("current_vehicles"),
+        F.count_if(late).alias("late_hours"),
+        F.count_if(~late & ~F.col("first.vehicles").eqNullSafe(F.col("now.vehicles"))).alias("changed_hours"),
+    )
+    return sums.withColumn("change_pct", 100 * (F.try_divide("current_vehicles", "published_vehicles") - 1))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stadtlab.operators import traffic as ops
+from stadtlab.operators.site_forecast import forecast_sites
 from stadtlab.plans.common import parsed_traffic
 from stadtlab.plans.sqlparts import PARSED_TRAFFIC_SQL
 from stadtlab.sources.sinks import output_path, read_written, upsert_latest
@@ -191,3 +192,42 @@ SELECT feed, CAST(date_trunc('month', day) AS DATE) AS month, COUNT(*) AS readin
        COUNT(*) FILTER (WHERE AnzFahrzeugeStatus = 'Korrigiert') AS corrections
 FROM ({PARSED_TRAFFIC_SQL}) WHERE TRY_CAST(LieferDat AS DATE) IS NOT NULL GROUP BY 1, 2
 """
+
+
+def traffic_gap_fill(spark: SparkSession, data_dir: str, reach: int = 4) -> DataFrame:
+    """Each site's hourly series with missing readings estimated from the same hour of nearby weeks."""
+    return ops.fill_gaps(parsed_traffic(spark, data_dir), reach)
+
+
+TRAFFIC_GAP_FILL_SQL = f"""
+WITH r AS (SELECT MSID, hour, AnzFahrzeuge AS v FROM ({TRAFFIC_LATEST_READINGS_SQL}) WHERE hour = date_trunc('hour', hour)),
+g AS (SELECT MSID, CAST(day AS TIMESTAMP) + h * INTERVAL 1 HOUR AS hour
+      FROM (SELECT DISTINCT MSID, CAST(hour AS DATE) AS day FROM r), (SELECT unnest(range(24)) AS h)),
+e AS (SELECT g.MSID, g.hour, AVG(r.v) AS mean, COUNT(r.v) AS n
+      FROM g, (SELECT unnest([-4, -3, -2, -1, 1, 2, 3, 4]) AS w) LEFT JOIN r ON r.MSID = g.MSID AND r.hour = g.hour + w * INTERVAL 7 DAY
+      GROUP BY 1, 2)
+SELECT e.MSID, e.hour, COALESCE(r.v, e.mean) AS vehicles,
+       CASE WHEN r.v IS NOT NULL THEN 'reading' WHEN n > 0 THEN 'estimate' ELSE 'none' END AS source, CASE WHEN r.v IS NULL THEN n ELSE 0 END AS basis
+FROM e LEFT JOIN r ON r.MSID = e.MSID AND r.hour = e.hour
+"""
+
+
+def traffic_published_revisions(spark: SparkSession, data_dir: str, closing: int = 31) -> DataFrame:
+    """How late deliveries and corrections changed each site's monthly figures after publication."""
+    return ops.published_revisions(parsed_traffic(spark, data_dir), closing)
+
+
+TRAFFIC_PUBLISHED_REVISIONS_SQL = f"""
+WITH r AS (SELECT MSID, ts, CAST(date_trunc('month', ts) AS DATE) AS month, TRY_CAST(LieferDat AS DATE) AS d, AnzFahrzeuge AS v
+           FROM ({PARSED_TRAFFIC_SQL}) WHERE regexp_full_match(LieferDat, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(LieferDat AS DATE) IS NOT NULL),
+c AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY MSID, ts ORDER BY d DESC, v DESC NULLS LAST) = 1),
+p AS (SELECT * FROM r WHERE d <= last_day(month) + 31 QUALIFY row_number() OVER (PARTITION BY MSID, ts ORDER BY d DESC, v DESC NULLS LAST) = 1)
+SELECT c.MSID, c.month, SUM(p.v) AS published_vehicles, SUM(c.v) AS current_vehicles, COUNT(*) FILTER (WHERE p.MSID IS NULL) AS late_hours,
+       COUNT(*) FILTER (WHERE p.MSID IS NOT NULL AND p.v IS DISTINCT FROM c.v) AS changed_hours, 100 * (SUM(c.v) / NULLIF(SUM(p.v), 0) - 1) AS change_pct
+FROM c LEFT JOIN p ON c.MSID = p.MSID AND c.ts = p.ts GROUP BY 1, 2
+"""
+
+
+def traffic_site_forecast(spark: SparkSession, data_dir: str, horizon: int = 28) -> DataFrame:
+    """The next weeks of daily traffic at every site, with the model's error on held-out days."""
+    return forecast_sites(parsed_traffic(spark, data_dir), horizon)
