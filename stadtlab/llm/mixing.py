@@ -1,9 +1,10 @@
 """Mixing sources to target weights by Pareto order sampling.
 
 A source that is to give r times its own size gives every document floor(r) whole copies. The rest
-of its target is a sample of further copies: each document draws a random number u from its id and
-ranks by odds(u) / odds(p), where p is its chance of one more copy. Documents are taken in rank
-order until the words reach the target, so a source always meets it to within about half a document.
+of its target is a sample of further copies with unequal chances: each document draws a random number
+u from its id and ranks by odds(u) / odds(p), where p is its own chance of one more copy. Texts of few
+words, such as stubs and menus, have lower odds than others of their source. Documents are taken in
+rank order until the words reach the target, so a source always meets it to within about half a document.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from stadtlab.sources.tables import read_table
 
 MAX_COPIES = 3
 CYCLE = (5.0, 2.0, 1.0)
+#: Texts of fewer words have odds of a further copy in proportion to their words; all others have equal odds.
+FULL_ODDS_WORDS = 200
 #: Ranks are first summed in this many cells, and the cell at the cut again in as many.
 CELLS = 4096
 
@@ -84,8 +87,20 @@ def cut_offs(ranked: DataFrame, gaps: DataFrame) -> DataFrame:
     return with_source(found, last, "left").select("source", F.coalesce("rank", F.col("low") - 1e-18).alias("cut"))
 
 
+def odds(chance: Column) -> Column:
+    return chance / (1 - chance)
+
+
+def inclusion_chance(share: Column, size: Column, full: int = FULL_ODDS_WORDS) -> Column:
+    """A document's chance of a further copy, where its source needs ``share`` (0 to 1) of its words again."""
+    own = odds(F.greatest(share, F.lit(1e-12))) * F.greatest(F.least(size, F.lit(full)), F.lit(1)) / full
+    return own / (1 + own)
+
+
 def mix_sources(docs: DataFrame, cycle: tuple[float, ...] = CYCLE, most: int = MAX_COPIES, seed: int = 7) -> DataFrame:
-    """``docs`` (doc_id, text, source, ...) with ``size``, ``source_size``, ``target`` and ``copies``, 0 to ``most``.
+    """``docs`` (doc_id, text, source, ...) with ``size``, ``source_size``, ``target``, ``copies``, 0 to ``most``, and ``chance``.
+
+    ``chance`` is the document's chance of the last, sampled copy; 0 where its source needs whole copies only.
 
     Copies depend on the ids, texts and sources only, so reruns agree. Rows alike in id and text
     are taken together. Null ids count as any other id; texts without words have size 0 and any
@@ -97,24 +112,27 @@ def mix_sources(docs: DataFrame, cycle: tuple[float, ...] = CYCLE, most: int = M
     sizes = slim.groupBy("source").agg(F.sum("size").alias("source_size"))
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     targets = source_targets(cyclic_weights(sizes, cycle), most).withColumn("_whole", F.least(F.floor(ratio + 1e-12), F.lit(most)).cast("int"))
-    targets = saved(targets.withColumn("_chance", F.greatest(ratio - F.col("_whole"), F.lit(0.0))), "targets")
+    targets = saved(targets.withColumn("_share", F.greatest(ratio - F.col("_whole"), F.lit(0.0))), "targets")
 
-    odds = F.col("_draw") / (1 - F.col("_draw")) * (1 - F.col("_chance")) / F.greatest("_chance", F.lit(1e-12))
-    rank = odds / (1 + odds)
-    joined = with_source(slim, targets).where("_chance > 0")
+    chance = inclusion_chance(F.col("_share"), F.col("size"))
+    ratio = odds(F.col("_draw")) / odds(chance)
+    rank = ratio / (1 + ratio)
+    joined = with_source(slim, targets).where("_share > 0")
     gaps = targets.select("source", (F.col("target") - F.col("source_size") * F.col("_whole")).alias("gap"))
     cuts = cut_offs(joined.select("source", "size", rank.alias("rank")), gaps)
     plan = saved(with_source(targets, cuts, "left"), "plan")
 
-    out = with_source(measured.drop("source_size", "target", "copies"), plan)
-    more = (F.col("_chance") > 0) & (rank <= F.coalesce("cut", F.lit(-1.0)))
-    return out.withColumn("copies", F.col("_whole") + more.cast("int")).drop("_draw", "_whole", "_chance", "cut")
+    out = with_source(measured.drop("source_size", "target", "copies", "chance"), plan)
+    sampled = F.col("_share") > 0
+    more = sampled & (rank <= F.coalesce("cut", F.lit(-1.0)))
+    known = out.withColumns({"copies": F.col("_whole") + more.cast("int"), "chance": F.when(sampled, chance).otherwise(0.0)})
+    return known.drop("_draw", "_whole", "_share", "cut")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with the words that the mix takes of each, repeats counted."""
     mixed = mix_sources(read_table(spark, data_dir, "documents").select("doc_id", "text", "source"))
-    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies", "chance")
 
 
 def mix_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -87,6 +87,27 @@ def test_mix_meets_its_targets(spark):
     assert mix_sources(docs.limit(0)).collect() == []
 
 
+def test_further_copies_are_a_pareto_sample(spark):
+    rows = [(i, prose(20 if i % 2 else 250, i % 40), "ab"[i % 3 == 0]) for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    draw = (F.pmod(F.xxhash64(F.lit(7), "doc_id", "text"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    got = mix_sources(docs).withColumn("draw", draw).collect()
+    for source in "ab":
+        own = [r for r in got if r["source"] == source]
+        whole = int(own[0]["target"] / own[0]["source_size"])
+        open_words, expected = own[0]["target"] - whole * own[0]["source_size"], set()
+        # All documents sorted by random odds over inclusion odds, taken until the gap is filled.
+        for r in sorted(own, key=lambda r: r["draw"] / (1 - r["draw"]) * (1 - r["chance"]) / r["chance"]):
+            open_words -= r["size"]
+            if open_words + r["size"] / 2 < 0:
+                break
+            expected.add(r["doc_id"])
+        assert {r["doc_id"] for r in own if r["copies"] > whole} == expected and {r["copies"] for r in own} == {whole, whole + 1}
+        short, long = ([r for r in own if (r["size"] < 200) == few] for few in (True, False))
+        share_short, share_long = (sum(r["copies"] > whole for r in x) / len(x) for x in (short, long))
+        assert short[0]["chance"] < long[0]["chance"] and share_short < share_long
+
+
 def test_targets_refill_below_the_limit(spark):
     rows = [("a", 10, 5.0), ("b", 100, 2.0), ("c", 1000, 1.0), ("d", 0, 5.0), (None, 50, 2.0)]
     got = {r["source"]: r["target"] for r in source_targets(spark.createDataFrame(rows, "source string, source_size long, weight double")).collect()}
