@@ -74,6 +74,12 @@ def latest_readings(parsed: DataFrame) -> DataFrame:
     )
 
 
+def merged_deliveries(counts: str) -> Column:
+    """Aggregate: lists of (delivery, rows) as one list, with the largest count of each delivery."""
+    known = F.array_distinct(F.flatten(F.collect_list(counts)))
+    return F.filter(known, lambda x: ~F.exists(known, lambda y: (y["delivery"] == x["delivery"]) & (y["rows"] > x["rows"])))
+
+
 def outage_runs(parsed: DataFrame, min_hours: int = 1) -> DataFrame:
     """Maximal runs of consecutive hours in which a site has rows but no value (gaps and islands).
 

@@ -48,13 +48,21 @@ JOIN (SELECT MSID, year, COUNT(*) AS distinct_rows FROM d GROUP BY 1, 2) d2 ON a
 """
 
 
-def traffic_latest_readings(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+def traffic_latest_readings(spark: SparkSession, data_dir: str, table_path: str | None = None, delivery: str | None = None) -> DataFrame:
     """One reading per site and hour, the most recently delivered, upserted into a curated table
-    partitioned by month (coarse enough for few, large files); returns the table after the upsert."""
+    partitioned by month (coarse enough for few, large files); returns the table after the upsert.
+
+    ``versions`` adds up the rows of all deliveries. The table keeps the count of each by its name,
+    ``data_dir`` unless given, so loading one again, grown or not, counts its rows once.
+    """
+    counted = F.array(F.struct(F.lit(delivery or data_dir).alias("delivery"), F.col("versions").alias("rows")))
     latest = ops.latest_readings(parsed_traffic(spark, data_dir)).withColumn("month", F.trunc(F.to_date("hour"), "month"))
+    latest = latest.withColumn("deliveries", counted).drop("versions")
     path = output_path(spark, table_path, "traffic_latest_readings")
-    upsert_latest(spark, latest, path, ["MSID", "hour"], ["LieferDat", "AnzFahrzeuge", "AnzFahrzeugeStatus", "versions"], "month")
-    return read_written(latest, path).select("MSID", "hour", "ZSID", "feed", "LieferDat", "AnzFahrzeuge", "AnzFahrzeugeStatus", "versions")
+    order = ["LieferDat", "AnzFahrzeuge", "AnzFahrzeugeStatus"]
+    upsert_latest(spark, latest, path, ["MSID", "hour"], order, "month", {"deliveries": ops.merged_deliveries("deliveries")})
+    versions = F.aggregate("deliveries", F.lit(0).cast("bigint"), lambda n, x: n + x["rows"])
+    return read_written(latest, path).select("MSID", "hour", "ZSID", "feed", "LieferDat", "AnzFahrzeuge", "AnzFahrzeugeStatus", versions.alias("versions"))
 
 
 TRAFFIC_LATEST_READINGS_SQL = f"""

@@ -6,7 +6,7 @@ input touches and leaves the others alone; a rerun with the same input gives the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,18 +50,22 @@ def read_written(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def best_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def best_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], combined: Mapping[str, Column] | None = None) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple (NULL lowest), an aggregate with
-    map-side partial results, so repeated keys never gather in one task."""
-    cols = [c for c in df.columns if c not in keys]
+    map-side partial results, so repeated keys never gather in one task. Columns in ``combined`` come
+    from all rows of the key, by the aggregate given for them."""
+    combined = combined or {}
+    cols = [c for c in df.columns if c not in keys and c not in combined]
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_cols)], *[F.col(c) for c in cols])
-    best = df.groupBy(*keys).agg(F.max(packed).alias("_best"))
-    return best.select(*keys, *[F.col("_best")[c].alias(c) for c in cols])
+    best = df.groupBy(*keys).agg(F.max(packed).alias("_best"), *[x.alias(c) for c, x in combined.items()])
+    return best.select(*keys, *[F.col(c) if c in combined else F.col("_best")[c].alias(c) for c in df.columns if c not in keys])
 
 
-def upsert_latest(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[str], order: Sequence[str], partition_col: str) -> None:
-    """Merge ``updates`` into the table at ``path``, keeping the greatest ``order`` per key.
+def upsert_latest(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[str], order: Sequence[str], partition_col: str, combined: Mapping[str, Column] | None = None) -> None:
+    """Merge ``updates``, with one row per key, into the table at ``path``, keeping the greatest ``order`` per key.
+
+    Columns in ``combined`` are merged from both sides by the aggregate given for them.
 
     Only partitions touched by the updates are read and rewritten. The merged rows are
     checkpointed (lineage cut, materialised in the shared checkpoint folder) before the touched
@@ -70,12 +74,12 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, path: str, keys: Sequ
     """
     ensure_checkpoint_dir(spark)
     if not path_exists(spark, path):
-        write_partitioned(best_per_key(updates, keys, order), path, [partition_col])
+        write_partitioned(updates, path, [partition_col])
         return
     existing = read_written(updates, path)
     touched = updates.select(partition_col).distinct()
     current = existing.join(touched, partition_col, "left_semi")
-    merged = best_per_key(current.unionByName(updates.select(*existing.columns)), keys, order)
+    merged = best_per_key(current.unionByName(updates.select(*existing.columns)), keys, order, combined)
     write_partitioned(merged.checkpoint(eager=True), path, [partition_col])
 
 

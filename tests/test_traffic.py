@@ -49,3 +49,20 @@ def test_station_quantiles_rank_error(spark, data_root, scale):
             below = sum(x < v for x in vs)
             at_most = sum(x <= v for x in vs)
             assert below <= (q + 0.01) * n and at_most >= (q - 0.01) * n
+
+
+def test_versions_add_up_over_deliveries(spark, data_root, tmp_dir):
+    rows = spark.read.parquet(f"{data_root}/odd/traffic_counts.parquet").orderBy("MSID", "MessungDatZeit", "LieferDat", "AnzFahrzeuge").limit(300)
+    first, second, both = (f"{tmp_dir}/{x}" for x in ("first", "second", "both"))
+    early = rows.where("crc32(concat(MSID, MessungDatZeit, LieferDat)) % 3 > 0")
+    early.write.parquet(f"{first}/traffic_counts.parquet")
+    rows.exceptAll(early).unionByName(early.limit(40)).write.parquet(f"{second}/traffic_counts.parquet")
+    for part in (first, second):
+        spark.read.parquet(f"{part}/traffic_counts.parquet").write.mode("append").parquet(f"{both}/traffic_counts.parquet")
+    # The repeated load of a delivery changes nothing.
+    for part in (first, second, first):
+        got = t.traffic_latest_readings(spark, part, f"{tmp_dir}/table")
+    expected = t.traffic_latest_readings(spark, both).collect()
+    compared = ["MSID", "hour", "LieferDat", "AnzFahrzeuge", "AnzFahrzeugeStatus", "versions"]
+    assert {tuple(r[x] for x in compared) for r in got.collect()} == {tuple(r[x] for x in compared) for r in expected}
+    assert max(r["versions"] for r in expected) > 1
