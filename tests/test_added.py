@@ -46,3 +46,8 @@ def test_more_added_jobs_match_sql(spark, data_root, scale, name):
 
     folder = f"{data_root}/{scale}"
     check(getattr(analysis, name)(spark, folder), getattr(analysis, name.upper() + "_SQL"), folder, rel=1e-7, abs_tol=1e-9)
+
+
+def test_station_coverage_combines_each_hour_once(spark, sf001):
+    plan = quality.weather_station_coverage(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan
