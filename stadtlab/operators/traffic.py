@@ -185,19 +185,22 @@ def fill_gaps(parsed: DataFrame, reach: int = 4) -> DataFrame:
     """All 24 hours of each day on which a site has a reading; missing ones are estimated.
 
     An estimate is the mean of the site's readings at the same hour and weekday, up to ``reach`` weeks
-    away on either side. Windows hold one hour of one weekday of a site, so their length is bounded by
-    the calendar and a site's hours spread over tasks.
+    away on either side. Rows are dealt out by site once, and days stay one row with 24 columns until
+    the end. A window holds one weekday of a site, so its length is bounded by the calendar.
     """
-    latest = latest_counts(on_the_hour(parsed))
-    by_hour = F.map_from_entries(F.collect_list(F.struct(F.hour("ts"), "vehicles")))
-    days = latest.groupBy("MSID", F.to_date("ts").alias("day")).agg(by_hour.alias("_at"))
-    hours = days.select("MSID", "day", "_at", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("_hour"))
+    rows = on_the_hour(parsed).select("MSID", "ts", "LieferDat", "AnzFahrzeuge")
+    latest = latest_counts(rows.repartition("MSID"))
+    at = [F.max(F.when(F.hour("ts") == h, F.col("vehicles"))).alias(f"_{h}") for h in range(24)]
+    days = latest.groupBy("MSID", F.to_date("ts").alias("day")).agg(*at)
     number = F.unix_date("day")
-    grid = hours.select("MSID", "day", "_hour", F.col("_at")[F.col("_hour")].alias("_own"), F.pmod(number, F.lit(7)).alias("_weekday"), F.floor(number / 7).alias("_week"))
+    days = days.withColumns({"_weekday": F.pmod(number, F.lit(7)), "_week": F.floor(number / 7)})
 
     # An hour that needs an estimate has no value itself, so the frame may include it.
-    around = Window.partitionBy("MSID", "_hour", "_weekday").orderBy("_week").rangeBetween(-reach, reach)
-    known = grid.withColumns({"_mean": F.avg("_own").over(around), "_n": F.count("_own").over(around)})
+    around = Window.partitionBy("MSID", "_weekday").orderBy("_week").rangeBetween(-reach, reach)
+    means = {f"_mean{h}": F.avg(f"_{h}").over(around) for h in range(24)}
+    counts = {f"_n{h}": F.count(f"_{h}").over(around) for h in range(24)}
+    hours = [F.struct(F.lit(h).alias("_hour"), F.col(f"_{h}").alias("_own"), F.col(f"_mean{h}").alias("_mean"), F.col(f"_n{h}").alias("_n")) for h in range(24)]
+    known = days.withColumns(means | counts).select("MSID", "day", F.inline(F.array(*hours)))
     own, estimated = F.col("_own").isNotNull(), F.col("_own").isNull() & (F.col("_n") > 0)
     return known.select(
         "MSID",

@@ -66,3 +66,8 @@ def test_versions_add_up_over_deliveries(spark, data_root, tmp_dir):
     compared = ["MSID", "hour", "LieferDat", "AnzFahrzeuge", "AnzFahrzeugeStatus", "versions"]
     assert {tuple(r[x] for x in compared) for r in got.collect()} == {tuple(r[x] for x in compared) for r in expected}
     assert max(r["versions"] for r in expected) > 1
+
+
+def test_gap_filling_deals_rows_out_once(spark, sf001):
+    plan = t.traffic_gap_fill(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
