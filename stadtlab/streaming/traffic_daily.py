@@ -14,10 +14,11 @@ arrival order and batch boundaries do not change the result.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stadtlab.functions import parse_hour_stamp
+from stadtlab.operators.cleaning import with_hour_stamp
 from stadtlab.sources.sinks import best_per_key, output_path, path_exists, read_written, upsert_latest, write_partitioned
 from stadtlab.sources.tables import read_landing_stream, read_table, read_table_stream
 from stadtlab.streaming.runner import run_until_caught_up, start_continuous, write_batch_side_output
@@ -31,24 +32,25 @@ def _handle(spark: SparkSession, state_dir: str):
     bad_path = f"{state_dir}/unparsable"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stamped = batch.withColumn("hour", parse_hour_stamp("MessungDatZeit"))
-        counts = stamped.agg(F.count_if(F.col("hour").isNull()).alias("unparsable_rows"), F.count(F.lit(1)).alias("rows"))
-        write_batch_side_output(counts, bad_path, batch_id)
-        rows = stamped.filter(F.col("hour").isNotNull()).select(
-            "MSID", "hour", F.col("LieferDat").try_cast("date").alias("LieferDat"), "AnzFahrzeuge", "AnzFahrzeugeStatus",
-            F.trunc(F.to_date("hour"), "month").alias("month"),
-        )
-        best = best_per_key(rows, ["MSID", "hour"], ORDER).persist()
+        # Equal times have equal stamps, so stamps are parsed once for each reading that is left.
+        rows = batch.select("MSID", "MessungDatZeit", F.col("LieferDat").try_cast("date").alias("LieferDat"), "AnzFahrzeuge", "AnzFahrzeugeStatus", F.lit(1).alias("rows"))
+        read = best_per_key(rows, ["MSID", "MessungDatZeit"], ORDER, {"rows": F.count("*")})
+        stamped = with_hour_stamp(read, "hour").drop("MessungDatZeit").persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            unparsable = F.sum(F.when(F.col("hour").isNull(), F.col("rows")))
+            counts = stamped.agg(F.coalesce(unparsable, F.lit(0)).alias("unparsable_rows"), F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"))
+            write_batch_side_output(counts, bad_path, batch_id)
+            best = stamped.where("hour is not null").select("MSID", "hour", *ORDER, F.trunc(F.to_date("hour"), "month").alias("month"))
             upsert_latest(spark, best, latest_path, ["MSID", "hour"], ORDER, "month")
-            touched = best.select("month").distinct()
+            # There are no more months than the calendar has.
+            touched = F.broadcast(best.select("month").distinct())
             latest = read_written(best, latest_path).join(touched, "month", "left_semi")
             daily = latest.groupBy("MSID", F.to_date("hour").alias("day"), "month").agg(
                 F.sum("AnzFahrzeuge").alias("vehicles"), F.count(F.lit(1)).alias("hours")
             )
             write_partitioned(daily, daily_path, ["month"])
         finally:
-            best.unpersist()
+            stamped.unpersist()
 
     return handle
 
