@@ -1,10 +1,11 @@
-"""Loads that write many rows."""
+"""Loads that write and profile many rows."""
 
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from stadtlab.operators.quality import missing_profile
 from stadtlab.sources.sinks import WRITE_SETTINGS, session_settings, write_partitioned
 
 
@@ -25,3 +26,12 @@ def test_writes_replace_only_their_partitions(spark, tmp_dir, few_values):
     write_partitioned(rows, path, ["part"], few_values=few_values)
     write_partitioned(rows.where("id = 7"), path, ["part"], few_values=few_values)
     assert sorted(r.id for r in spark.read.parquet(path).collect()) == [i for i in range(200) if i % 50 != 7 or i == 7]
+
+
+@pytest.mark.parametrize("together", [(), ("a", "b"), ("a", "b", "n")])
+def test_profile_counts_columns_that_repeat_together(spark, together):
+    rows = [("x", "p", "q", 1.0), ("x", "p", "", 1.0), ("x", None, "q", None), ("x", "p", "q", 0.0), ("x", "r", "q", -0.0), ("y", "p", None, None)]
+    found = missing_profile(spark.createDataFrame(rows, "feed string, a string, b string, n double"), ["feed"], together)
+    assert sorted((r.feed, r.column_name, r.missing, r.distinct_values, round(r.missing_pct)) for r in found.collect()) == [
+        ("x", "a", 1, 2, 20), ("x", "b", 1, 1, 20), ("x", "n", 1, 2, 20), ("y", "a", 0, 1, 0), ("y", "b", 1, 0, 100), ("y", "n", 1, 0, 100)
+    ]
