@@ -188,14 +188,15 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     """
     kept = in_place(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.monotonically_increasing_id().alias("row")), "home", "texts")
     signed = saved(kept.mapInArrow(signatures, "home long, row long, doc_id long, n_shingles long, shingle_set binary, keys array<long>"), "signatures")
-    first = saved(signed.where("shingle_set is not null and doc_id is not null").groupBy("shingle_set").agg(F.min("doc_id").alias("doc_id")), "first")
-    members = signed.join(first, ["shingle_set", "doc_id"]).dropDuplicates(["shingle_set"]).select("home", "row", "shingle_set", F.explode("keys").alias("lot"))
-    members = saved(members, "members")
+    least = F.min(F.struct("doc_id", "home", "row", "keys")).alias("least")
+    first = saved(signed.where("shingle_set is not null and doc_id is not null").groupBy("shingle_set").agg(least).select("shingle_set", "least.*"), "first")
+    # Each set has a dozen of these rows, so they hold no more than where its text is.
+    members = first.select("home", "row", F.explode("keys").alias("lot"))
 
-    lots = members.groupBy("lot").agg(F.count("*").alias("n"), F.sum(F.xxhash64("shingle_set") % (1 << 40)).alias("x"), F.bit_xor(F.xxhash64(F.lit(1), "shingle_set")).alias("y")).where("n > 1")
-    lots = saved(lots.groupBy("n", "x", "y").agg(F.min("lot").alias("lot")), "lots")
+    lots = members.groupBy("lot").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("row")).alias("x")).where("n > 1")
+    lots = saved(lots.groupBy("n", "x").agg(F.min("lot").alias("lot")), "lots")
     parts = F.ceil(F.col("n") / BLOCK)
-    own = F.pmod(F.xxhash64(F.lit(2), "shingle_set"), parts)
+    own = F.pmod(F.xxhash64(F.lit(2), "row"), parts)
     low, high = F.least(own, F.col("other")), F.greatest(own, F.col("other"))
     dealt = members.join(lots.select("lot", "n"), "lot").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
     place = F.struct(F.xxhash64("lot", low, high).alias("block"), (own > low).cast("int").alias("side"))

@@ -2,10 +2,11 @@ import hashlib
 
 import pytest
 
+from stadtlab.llm import near_copies
 from stadtlab.llm.benchmark_leaks import drop_leaks, find_leaks
 from stadtlab.llm.near_copies import keep_one_of_each, links_in_block, near_copy_groups, shingle_sets
 from stadtlab.llm.repeats import cut_repeats, drop_repeats
-from stadtlab.llm.tables import linked_groups
+from stadtlab.llm.tables import linked_groups, saved
 from tests.llm.rows import corpus, grouped, prose, shingles
 
 SCHEMA = "doc_id long, text string, source string, keys int, marks string, hash int, version string, place string"
@@ -40,6 +41,14 @@ def test_near_copies_match_all_pairs(spark, docs, no_docs):
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {None, *(i for i in sets if expected[i] == i)}
 
 
+def test_no_table_holds_a_row_for_each_lot_of_a_document(spark, monkeypatch):
+    tables = []
+    monkeypatch.setattr(near_copies, "saved", lambda df, name: tables.append(saved(df, name)) or tables[-1])
+    texts = [(i, " ".join(f"w{i}-{k}" for k in range(20))) for i in range(50)]
+    assert near_copy_groups(spark.createDataFrame(texts, "doc_id long, text string")).count() == 50
+    assert max(table.count() for table in tables) == 50
+
+
 def test_large_lots_are_compared_exactly():
     import numpy as np
     import pyarrow as pa
