@@ -17,7 +17,7 @@ from stadtlab.operators.cleaning import (
 )
 from stadtlab.plans.common import as_date, cleaned_weather, month_bounds, within
 from stadtlab.plans.sqlparts import CLEAN_WEATHER_SQL
-from stadtlab.sources.sinks import append_jdbc, local_warehouse_url, output_path, read_written, write_partitioned
+from stadtlab.sources.sinks import append_warehouse, output_path, read_written, write_partitioned
 from stadtlab.sources.tables import read_table
 
 WIDE_PARAMETERS = ("T", "Hr", "WVv", "RainDur", "p")
@@ -35,14 +35,13 @@ def weather_ingest(
     """Clean the yearly weather rows, write them partitioned by year, append them to the warehouse
     table, and return the written table.
 
-    Without ``warehouse_url`` an embedded database private to this process stands in for the
-    warehouse (local runs only).
+    The warehouse is the database at ``warehouse_url``, or Spark's own where none is given.
     """
     clean = cleaned_weather(spark, data_dir, min_year)
     path = output_path(spark, output, "weather_clean")
     write_partitioned(clean, path, ["year"])
     written = read_written(clean, path).select(*WEATHER_COLUMNS)
-    append_jdbc(written, warehouse_url or local_warehouse_url(spark), warehouse_table, warehouse_properties)
+    append_warehouse(written, warehouse_table, warehouse_url, warehouse_properties)
     return written
 
 

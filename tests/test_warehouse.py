@@ -5,6 +5,7 @@ import uuid
 import pytest
 
 from stadtlab.plans.air import air_hourly_load
+from stadtlab.plans.weather import weather_ingest
 from stadtlab.sources.sinks import append_warehouse
 
 
@@ -15,7 +16,7 @@ def table(spark):
     spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-@pytest.mark.parametrize("load", [air_hourly_load])
+@pytest.mark.parametrize("load", [air_hourly_load, weather_ingest])
 def test_loads_append_their_rows_where_no_database_is_named(spark, data_root, table, load):
     for times in (1, 2):
         rows = load(spark, f"{data_root}/sf0.001", warehouse_table=table)
