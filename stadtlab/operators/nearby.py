@@ -33,6 +33,17 @@ def with_position(df: DataFrame) -> DataFrame:
     return df.withColumns({"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)})
 
 
+def beside_places(points: DataFrame, homes: DataFrame, cells: Sequence[Column]) -> DataFrame:
+    """``points`` with c0, c1 and c2, once for each cell of ``homes`` among their own and those around it.
+
+    Most of the 27 cells never hold a place, so few copies of a point have to be sent.
+    """
+    for i, c in enumerate(cells):
+        points = points.withColumn(f"c{i}", F.explode(F.array(c - 1, c, c + 1)))
+    corner = ["c0", "c1", "c2"]
+    return points.join(F.broadcast(homes.select(*corner).distinct()), corner, "left_semi")
+
+
 def nearest_places(points: DataFrame, places: DataFrame, name: str, on: Sequence[str] = ()) -> DataFrame:
     """Each distinct point of ``points`` (latitude, longitude) with the nearest of ``places`` (``name``, latitude, longitude).
 
@@ -58,11 +69,8 @@ def nearest_places(points: DataFrame, places: DataFrame, name: str, on: Sequence
     while True:
         cells = [F.floor(F.col(c) / cell) for c in "xyz"]
         homes = sites.select(F.struct(name, F.col("latitude").alias("lat"), F.col("longitude").alias("lon")).alias("site"), *on, *[c.alias(f"c{i}") for i, c in enumerate(cells)])
-        around = left
-        for i, c in enumerate(cells):
-            around = around.withColumn(f"c{i}", F.explode(F.array(c - 1, c, c + 1)))
         km = great_circle_km(F.col("latitude"), F.col("longitude"), F.col("site.lat"), F.col("site.lon"))
-        near = around.join(homes, [*on, "c0", "c1", "c2"]).groupBy(*key).agg(F.min(F.struct(km.alias("distance_km"), F.col(f"site.{name}").alias(name))).alias("best"))
+        near = beside_places(left, homes, cells).join(homes, [*on, "c0", "c1", "c2"]).groupBy(*key).agg(F.min(F.struct(km.alias("distance_km"), F.col(f"site.{name}").alias(name))).alias("best"))
         # An arc is longer than its chord, so within a cell's length it ends in a neighbouring cell.
         near = near.where(F.lit(cell >= 2) | (F.col("best.distance_km") <= cell * EARTH_KM)).checkpoint()
         found.append(near.select(*key, F.col("best")[name].alias(name), "best.distance_km"))

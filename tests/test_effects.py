@@ -4,8 +4,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from stadtlab.operators.nearby import nearest_places
+from stadtlab.operators.nearby import beside_places, nearest_places
 from stadtlab.operators.regression import least_squares
 from stadtlab.plans import effects, fleet
 from tests.compare import check
@@ -41,6 +42,14 @@ def test_no_places_give_no_rows(spark):
     assert nearest_places(points, spark.createDataFrame([], PLACE), "name").collect() == []
 
 
+def test_points_are_copied_only_to_cells_with_places(spark):
+    cells = [F.floor(c) for c in "xyz"]
+    points = spark.createDataFrame([(1, 0.5, 0.5, 0.5), (2, 9.5, 0.5, 0.5)], "id int, x double, y double, z double")
+    homes = spark.createDataFrame([("a", 0, 0, 0), ("b", 0, 0, 0), ("c", 1, 1, -1), ("d", 3, 0, 0)], "name string, c0 bigint, c1 bigint, c2 bigint")
+    found = beside_places(points, homes, cells).select("id", "c0", "c1", "c2").collect()
+    assert sorted(map(tuple, found)) == [(1, 0, 0, 0), (1, 1, 1, -1)]
+
+
 def test_least_squares_match_numpy(spark):
     draw = np.random.default_rng(4)
     n = 300
